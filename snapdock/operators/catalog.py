@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdock.functions import documents as J
+from snapdock.functions.shipping import ship
 from snapdock.functions.types import (INTEGER_WIDTH, decimal_is_valid, decimal_parts,
                                       normalized_type, spark_type_name)
 
@@ -418,6 +419,7 @@ def _fold_name(names: pd.Series) -> pd.Series:
 
 def landing_names(listings: DataFrame) -> DataFrame:
     """A safe, stable destination name for every listed table, or a rejection."""
+    ship(listings.sparkSession)
     listed = catalog_tables(listings).select("connection_id", "table_name").distinct()
     folded = listed.withColumn("folded", _fold_name("table_name"))
     w = Window.partitionBy("connection_id", "folded")
