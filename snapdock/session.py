@@ -36,8 +36,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(app_name: str = "snapdock", cores: str = "*",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the engine's settings, for tests and single-machine runs."""
+                  shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the engine's settings, for tests and single-machine runs.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the shared folder for landed
+    tables, stream checkpoints and lineage cuts.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -45,6 +50,8 @@ def local_session(app_name: str = "snapdock", cores: str = "*",
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in ENGINE_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
