@@ -54,17 +54,17 @@ def _named(e: Column) -> Column:
     return J.is_object(e) & J.has(e, "table")
 
 
-def catalog_tables(listings: DataFrame) -> DataFrame:
-    """Tables each connection's group serves, from its latest answered listing."""
-    latest = latest_per(answered(listings).select("connection_id", *ORDER, "body"),
+def listed_tables(listings: DataFrame) -> DataFrame:
+    """Descriptors of each connection's latest answered, usable listing, with its run."""
+    latest = latest_per(answered(listings).select("connection_id", *ORDER, "run_id", "body"),
                         ["connection_id"])
     _, usable, elements = _listing_parts(F.col("body"))
     kept = F.filter(elements, _named)
     return (
         latest.filter(usable)
-        .select("connection_id", F.posexplode(kept).alias("pos", "d"))
+        .select("connection_id", "run_id", F.posexplode(kept).alias("pos", "d"))
         .select(
-            "connection_id",
+            "connection_id", "run_id",
             (F.col("pos") + 1).cast("int").alias("position"),
             J.as_text(J.field(F.col("d"), "table")).alias("table_name"),
             J.as_text(J.field(F.col("d"), "ingestion_type")).alias("ingestion_type"),
@@ -72,6 +72,11 @@ def catalog_tables(listings: DataFrame) -> DataFrame:
     )
 
 
+def catalog_tables(listings: DataFrame) -> DataFrame:
+    """Tables each connection's group serves, from its latest answered listing."""
+    return listed_tables(listings).drop("run_id")
+
+
 def listing_quarantine(listings: DataFrame) -> DataFrame:
     """Answered listings that are unusable or dirty, one row per issue."""
     v, usable, elements = _listing_parts(F.col("body"))

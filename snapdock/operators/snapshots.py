@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdock.operators.catalog import ORDER, catalog_tables, latest_per
+from snapdock.operators.catalog import ORDER, catalog_tables, latest_per, run_metadata
 from snapdock.operators.payloads import (conformed_records, declared_schemas,
                                          physical_records, read_summaries)
 
@@ -230,3 +230,27 @@ def duplicate_records(payloads: DataFrame) -> DataFrame:
         .filter(F.col("n_copies") > 1)
         .select(*TABLE, "request_id", F.map_from_entries("entries").alias("record"), "n_copies")
     )
+
+
+def primary_key_violations(payloads: DataFrame, metadata_docs: DataFrame) -> DataFrame:
+    """Key values that repeat or hold a null in each table's latest decodable read.
+
+    The key comes from the metadata document of the read's own run; keys naming a
+    column the payload lacks are not checked.
+    """
+    reads = latest_decodable_reads(payloads).join(run_metadata(metadata_docs),
+                                                  ["run_id", "table_name"])
+    reads = reads.filter(
+        F.col("primary_keys").isNotNull() & (F.size("primary_keys") > 0)
+        & F.forall("primary_keys", lambda k: F.exists(
+            F.coalesce("physical", F.array().cast("array<struct<column_name:string,"
+                                                  "arrow_type:string>>")),
+            lambda p: p["column_name"] == k)))
+    recs = physical_records(payloads, reads.select("request_id")).join(
+        reads.select("request_id", "primary_keys"), "request_id")
+    key_values = F.transform("primary_keys", lambda k: F.col("record")[k])
+    return (
+        recs.groupBy(*TABLE, "request_id", key_values.alias("key_values"))
+        .agg(F.count(F.lit(1)).alias("n_records"))
+        .filter((F.col("n_records") > 1) | F.exists("key_values", lambda v: v.isNull()))
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,8 +69,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder "
+                               "every executor can reach")
+        # A single-machine session without a shared folder: its own scratch folder
+        # is shared by construction, as every task runs in this one process tree.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="snapdock-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -7,6 +7,8 @@ table is a Parquet dataset below one folder, named after the table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SERVICE_TABLES = (
@@ -58,11 +60,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """One recorded table as a stream of appended Parquet files, in file order."""
+    """One recorded table as a stream of appended Parquet files, in file order.
+
+    The table is either a folder that receives new files, or a single file; a single
+    file streams from its folder with a name filter, so new files of the same name
+    pattern in other folders are not picked up.
+    """
+    path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    if os.path.isfile(path):
+        folder, file_name = os.path.split(path)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 class ServiceTables:
