@@ -42,12 +42,16 @@ def answered(df: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- listings
 
-def _listing_parts(body: Column) -> tuple[Column, Column, Column]:
-    v = J.parse(body)
-    tables = J.field(v, "tables")
-    elements = J.as_array(tables)
-    usable = J.is_object(v) & (tables.isNull() | elements.isNotNull())
-    return v, usable, F.coalesce(elements, F.array().cast("array<variant>"))
+def _listing_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each listing body once: is it an object, has it ``tables``, its elements."""
+    parsed = df.select(*keep, J.parse(F.col("body")).alias("v"))
+    raw = parsed.select(*keep, J.is_object(F.col("v")).alias("obj"),
+                        J.field(F.col("v"), "tables").alias("tables"))
+    return raw.select(
+        *keep, "obj", F.col("tables").isNotNull().alias("has_tables"),
+        (F.col("obj") & (F.col("tables").isNull() | J.as_array(F.col("tables")).isNotNull()))
+        .alias("usable"),
+        F.coalesce(J.as_array(F.col("tables")), F.array().cast("array<variant>")).alias("els"))
 
 
 def _named(e: Column) -> Column:
@@ -58,11 +62,10 @@ def listed_tables(listings: DataFrame) -> DataFrame:
     """Descriptors of each connection's latest answered, usable listing, with its run."""
     latest = latest_per(answered(listings).select("connection_id", *ORDER, "run_id", "body"),
                         ["connection_id"])
-    _, usable, elements = _listing_parts(F.col("body"))
-    kept = F.filter(elements, _named)
+    fields = _listing_fields(latest, ["connection_id", "run_id"])
     return (
-        latest.filter(usable)
-        .select("connection_id", "run_id", F.posexplode(kept).alias("pos", "d"))
+        fields.filter("usable")
+        .select("connection_id", "run_id", F.posexplode(F.filter("els", _named)).alias("pos", "d"))
         .select(
             "connection_id", "run_id",
             (F.col("pos") + 1).cast("int").alias("position"),
@@ -79,14 +82,7 @@ def catalog_tables(listings: DataFrame) -> DataFrame:
 
 def listing_quarantine(listings: DataFrame) -> DataFrame:
     """Answered listings that are unusable or dirty, one row per issue."""
-    v, usable, elements = _listing_parts(F.col("body"))
-    base = answered(listings).select(
-        "request_id", "connection_id",
-        J.is_object(v).alias("obj"),
-        J.has(v, "tables").alias("has_tables"),
-        usable.alias("usable"),
-        elements.alias("els"),
-    )
+    base = _listing_fields(answered(listings), ["request_id", "connection_id"])
     not_json = base.filter(~F.col("obj")).select(
         "request_id", "connection_id", F.lit("not_json").alias("issue"),
         F.lit(None).cast("string").alias("detail"), F.lit(1).cast("bigint").alias("n"))
@@ -119,28 +115,37 @@ def listing_quarantine(listings: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- schema docs
 
-def _column_structs(v: Column) -> tuple[Column, Column, Column]:
-    """(usable, columns-as-structs, has-columns-key) of a parsed schema document."""
-    cols_raw = J.field(v, "columns")
-    cols = J.as_array(cols_raw)
-    usable = J.is_object(v) & cols.isNotNull() & F.forall(
+def _column_structs(cols: Column, is_obj: Column) -> tuple[Column, Column]:
+    """(usable, columns-as-structs) from a document's ``columns`` elements.
+
+    Each element is read once into raw fields; a second pass derives the resolved
+    type from those plain strings, so no JSON value is decoded twice.
+    """
+    usable = is_obj & cols.isNotNull() & F.forall(
         cols, lambda c: J.is_object(c) & J.has(c, "name"))
 
-    def describe(c: Column, i: Column) -> Column:
-        declared = J.as_text(J.field(c, "type"))
-        precision, scale = decimal_parts(declared)
+    def raw(c: Column, i: Column) -> Column:
         return F.struct(
             (i + 1).cast("int").alias("position"),
             J.as_text(J.field(c, "name")).alias("column_name"),
-            declared.alias("declared_type"),
-            spark_type_name(declared).alias("spark_type"),
+            J.as_text(J.field(c, "type")).alias("declared_type"),
             J.truthiness(J.field(c, "nullable"), True).alias("nullable"),
+        )
+
+    def describe(r: Column) -> Column:
+        precision, scale = decimal_parts(r["declared_type"])
+        return F.struct(
+            r["position"].alias("position"),
+            r["column_name"].alias("column_name"),
+            r["declared_type"].alias("declared_type"),
+            spark_type_name(r["declared_type"]).alias("spark_type"),
+            r["nullable"].alias("nullable"),
             precision.alias("precision"),
             scale.alias("scale"),
         )
 
-    structs = F.when(usable, F.transform(cols, describe))
-    return usable, structs, cols_raw.isNotNull()
+    structs = F.when(usable, F.transform(F.transform(cols, raw), describe))
+    return usable, structs
 
 
 def parse_schema_docs(schema_docs: DataFrame) -> DataFrame:
@@ -149,14 +154,19 @@ def parse_schema_docs(schema_docs: DataFrame) -> DataFrame:
     ``usable`` follows the catalog rules; ``landable`` further needs at least one
     column, distinct names, and decimals that a landed table can hold.
     """
-    v = J.parse(F.col("body"))
-    usable, structs, has_cols = _column_structs(v)
-    df = schema_docs.select(
-        "request_id", "connection_id", "run_id", "table_name", "fetched_at", "http_status",
-        J.is_object(v).alias("is_object"),
-        has_cols.alias("has_columns"),
-        J.as_array(J.field(v, "columns")).isNotNull().alias("columns_is_list"),
-        F.size(J.as_array(J.field(v, "columns"))).alias("n_entries"),
+    keep = ["request_id", "connection_id", "run_id", "table_name", "fetched_at",
+            "http_status"]
+    parsed = schema_docs.select(*keep, J.parse(F.col("body")).alias("v"))
+    fields = parsed.select(*keep, J.is_object(F.col("v")).alias("is_object"),
+                           J.field(F.col("v"), "columns").alias("cols_raw"))
+    fields = fields.select(*keep, "is_object", "cols_raw",
+                           J.as_array(F.col("cols_raw")).alias("cols"))
+    usable, structs = _column_structs(F.col("cols"), F.col("is_object"))
+    df = fields.select(
+        *keep, "is_object",
+        F.col("cols_raw").isNotNull().alias("has_columns"),
+        F.col("cols").isNotNull().alias("columns_is_list"),
+        F.size("cols").alias("n_entries"),
         (F.col("http_status") == 200).alias("answered"),
         usable.alias("usable"),
         structs.alias("columns"),
@@ -332,8 +342,8 @@ def merged_schema(schema_docs: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- metadata docs
 
-def parse_metadata_body(body: Column) -> dict[str, Column]:
-    v = J.parse(body)
+def parse_metadata_body(v: Column) -> dict[str, Column]:
+    """Metadata fields of a parsed (variant) metadata document."""
     pk = J.field(v, "primary_keys")
     it = J.field(v, "ingestion_type")
     return {
@@ -348,9 +358,10 @@ def parse_metadata_body(body: Column) -> dict[str, Column]:
 
 
 def metadata_fields(df: DataFrame) -> DataFrame:
-    parts = parse_metadata_body(F.col("body"))
     keep = [c for c in df.columns if c != "body"]
-    return df.select(*keep, *[v.alias(k) for k, v in parts.items()]) \
+    parsed = df.select(*keep, J.parse(F.col("body")).alias("v"))
+    parts = parse_metadata_body(F.col("v"))
+    return parsed.select(*keep, *[v.alias(k) for k, v in parts.items()]) \
         .filter("is_object").drop("is_object")
 
 

@@ -229,8 +229,9 @@ def read_summaries(payloads: DataFrame, schema_docs: DataFrame | None = None) ->
     inputs = with_schemas(payloads, schema_docs)
     fn = summarize_with_schema if schema_docs is not None else summarize_only
     return (
+        # Copies of a request decode to identical summaries: a hash distinct drops them.
         inputs.mapInArrow(fn, SUMMARY_DDL)
-        .dropDuplicates(["request_id"])
+        .distinct()
         .withColumn("decodable", F.col("status").isin(codec.STATUS_OK, codec.STATUS_EMPTY))
     )
 
