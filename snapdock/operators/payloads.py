@@ -364,3 +364,13 @@ def transfer_volume(payloads: DataFrame) -> DataFrame:
         F.count(F.when(F.col("n") == 0, 1)).alias("n_empty"),
         F.max("n").alias("max_body_bytes"),
     )
+
+
+# Reference SQL (DuckDB): daily transfer per connection, from body lengths alone.
+TRANSFER_VOLUME_SQL = """
+WITH p AS (SELECT DISTINCT request_id, connection_id, fetched_at, octet_length(body) AS n
+           FROM payloads)
+SELECT connection_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS n_reads,
+       sum(n) AS body_bytes, count(*) FILTER (WHERE n = 0) AS n_empty, max(n) AS max_body_bytes
+FROM p GROUP BY ALL
+"""

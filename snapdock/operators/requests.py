@@ -225,3 +225,112 @@ def log_payload_reconcile(log: DataFrame, listings: DataFrame, schema_docs: Data
                F.lit("connection_differs")),
     )))
     return j.select("request_id", issue.alias("issue")).distinct()
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a query's result over the recorded tables, registered as
+# views under their own names; tests compare the Spark jobs with them.
+
+_LOG_ONCE = "(SELECT DISTINCT * FROM request_log)"
+
+REFRESH_CADENCE_SQL = f"""
+WITH runs AS (
+  SELECT connection_id, run_id, min(requested_at) AS start
+  FROM {_LOG_ONCE} GROUP BY connection_id, run_id),
+gaps AS (
+  SELECT connection_id,
+         (epoch_us(start) - epoch_us(lag(start) OVER (PARTITION BY connection_id
+                                                       ORDER BY start, run_id))) / 60e6 AS gap
+  FROM runs)
+SELECT connection_id, count(*) AS n_runs, median(gap) AS median_gap_minutes,
+       max(gap) AS max_gap_minutes
+FROM gaps GROUP BY connection_id HAVING count(*) >= 2
+"""
+
+REQUEST_ERRORS_SQL = f"""
+SELECT connection_id, endpoint, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+       CASE WHEN http_status IS NULL THEN 'no_response'
+            WHEN http_status = 404 THEN 'not_found_or_auth'
+            WHEN http_status < 500 THEN 'client' ELSE 'server' END AS error_class,
+       count(*) AS n_requests
+FROM {_LOG_ONCE}
+WHERE http_status IS NULL OR http_status >= 400
+GROUP BY ALL
+"""
+
+ENDPOINT_LATENCY_SQL = f"""
+SELECT endpoint, CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS n_requests,
+       CAST(quantile_disc(elapsed_ms, 0.5) AS BIGINT) AS p50_ms,
+       CAST(quantile_disc(elapsed_ms, 0.95) AS BIGINT) AS p95_ms,
+       max(elapsed_ms) AS max_ms, count(*) FILTER (WHERE http_status >= 400) AS n_failed
+FROM {_LOG_ONCE} WHERE http_status IS NOT NULL
+GROUP BY ALL
+"""
+
+TIMEOUT_REQUESTS_SQL = f"""
+SELECT request_id, connection_id, endpoint, table_name, elapsed_ms,
+       CASE WHEN elapsed_ms >= 600000 THEN 'read' ELSE 'connect' END AS kind
+FROM {_LOG_ONCE} WHERE http_status IS NULL AND elapsed_ms >= 30000
+"""
+
+LATE_LOG_ROWS_SQL = f"""
+SELECT request_id, connection_id, requested_at, logged_at,
+       CAST(floor((epoch_us(logged_at) - epoch_us(requested_at) - elapsed_ms * 1000) / 1e6)
+            AS BIGINT) AS delay_s
+FROM {_LOG_ONCE}
+WHERE epoch_us(logged_at) - epoch_us(requested_at) - elapsed_ms * 1000 > CAST(3600000000 AS BIGINT)
+"""
+
+RUN_OUTCOMES_SQL = f"""
+WITH l AS {_LOG_ONCE},
+per_table AS (
+  SELECT run_id, table_name, bool_or(endpoint = 'schema') AS has_schema,
+         bool_or(endpoint = 'read' AND http_status = 200) AS read_ok
+  FROM l WHERE table_name IS NOT NULL GROUP BY run_id, table_name),
+t AS (
+  SELECT run_id, count(*) FILTER (WHERE has_schema) AS n_tables,
+         count(*) FILTER (WHERE has_schema AND NOT read_ok) AS n_unread
+  FROM per_table GROUP BY run_id),
+r AS (
+  SELECT run_id, any_value(connection_id) AS connection_id, min(requested_at) AS started_at,
+         count(*) FILTER (WHERE endpoint = 'read' AND http_status = 200) AS n_reads_ok,
+         count(*) FILTER (WHERE http_status IS NULL OR http_status >= 400) AS n_failed,
+         bool_or(endpoint = 'tables' AND coalesce(http_status = 200, false)) AS listed
+  FROM l GROUP BY run_id)
+SELECT r.run_id, connection_id, started_at, coalesce(n_tables, 0) AS n_tables, n_reads_ok,
+       n_failed,
+       CASE WHEN NOT listed THEN 'listing_failed'
+            WHEN coalesce(n_unread, 0) = 0 THEN 'complete' ELSE 'partial' END AS outcome
+FROM r LEFT JOIN t USING (run_id)
+"""
+
+AUTH_FAILURES_SQL = f"""
+WITH s AS (
+  SELECT connection_id, count(*) FILTER (WHERE http_status = 404) AS n_404,
+         min(requested_at) FILTER (WHERE http_status = 404) AS first_404_at,
+         max(requested_at) FILTER (WHERE http_status = 404) AS last_404_at,
+         max(requested_at) FILTER (WHERE http_status = 200) AS last_ok_at
+  FROM {_LOG_ONCE} GROUP BY connection_id HAVING count(*) FILTER (WHERE http_status = 404) > 0)
+SELECT s.connection_id, n_404, first_404_at, last_404_at, last_ok_at, c.revoked_at,
+       coalesce(first_404_at >= c.revoked_at, false) AS after_revocation
+FROM s LEFT JOIN connections c USING (connection_id)
+"""
+
+REQUESTS_AFTER_REVOCATION_SQL = f"""
+SELECT l.request_id, l.connection_id, l.endpoint, l.requested_at, l.http_status,
+       coalesce(l.http_status = 200, false) AS answered
+FROM {_LOG_ONCE} l JOIN connections c USING (connection_id)
+WHERE c.revoked_at IS NOT NULL AND l.requested_at >= c.revoked_at
+"""
+
+LATENCY_REQUEST_COUNTS_SQL = f"""
+SELECT connection_id, endpoint, count(*) AS n_requests
+FROM {_LOG_ONCE} WHERE http_status IS NOT NULL GROUP BY ALL
+"""
+
+HEAVY_TABLES_SQL = f"""
+WITH r AS (SELECT * FROM {_LOG_ONCE} WHERE endpoint = 'read'),
+c AS (SELECT connection_id, table_name, count(*) AS n FROM r GROUP BY ALL)
+SELECT connection_id, table_name, n AS n_reads_est FROM c
+WHERE n > 0.01 * (SELECT count(*) FROM r)
+"""
