@@ -25,9 +25,6 @@ from snapdock.sinks.landing import (current_pointers, land_reads, latest_epoch,
 
 TABLE = ["connection_id", "table_name"]
 
-# How late (in event time) a request-log row may arrive and still be counted.
-LOG_LATENESS = "6 days"
-
 WINDOW_DDL = ("endpoint string, window_start timestamp, n_requests bigint, n_failed bigint, "
               "total_elapsed_ms bigint")
 
@@ -63,12 +60,13 @@ def request_rate_windows(spark: SparkSession, log_stream: DataFrame, root: str,
                          available_now: bool = True) -> DataFrame:
     """Hourly requests, failures and time spent per endpoint, by event time.
 
-    Late rows are counted as long as they are within ``LOG_LATENESS`` of the newest
-    event seen; copies of a request within that horizon count once. Updated windows
-    are merged into the result table by key in each micro-batch.
+    Rows may arrive in any order and any time after their event, and a copy of a
+    request may come at any later point, so no watermark evicts state: the window
+    state is one row per (endpoint, hour), and the deduplication state keeps request
+    ids on disk in the RocksDB state store. Updated windows are merged into the
+    result table by key in each micro-batch, with absolute counts.
     """
-    events = (log_stream.withWatermark("requested_at", LOG_LATENESS)
-              .dropDuplicates(["request_id", "requested_at"]))
+    events = log_stream.dropDuplicates(["request_id"])
     counts = events.groupBy(F.window("requested_at", "1 hour"), "endpoint").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(failed(F.col("http_status")), 1)).alias("n_failed"),
