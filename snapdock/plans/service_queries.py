@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdock.operators import catalog, connections, history, payloads, requests, snapshots
+from snapdock.operators import (catalog, connections, history, payloads, read_duration,
+                                 requests, snapshots)
 from snapdock.session import fresh_subdir
 from snapdock.sinks import jobs
 from snapdock.sources.tables import ServiceTables, read_stream
@@ -340,3 +341,10 @@ def payload_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.payload_stream_validation(spark, read_stream(spark, data_dir, "payloads"),
                                              t.schema_docs,
                                              fresh_subdir(spark, "payload_validation"))
+
+
+# -------------------------------------------------------------------------- models
+
+def read_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return read_duration.read_duration_model(t.request_log, t.payloads)
