@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.catalog import ORDER, catalog_tables, latest_per, run_metadata
-from snapdock.session import ensure_checkpoint_dir
+from snapdock.session import materialize
 from snapdock.operators.payloads import (conformed_records, declared_schemas,
                                          physical_records, read_summaries)
 
@@ -34,8 +34,7 @@ def current_reads(payloads: DataFrame, schema_docs: DataFrame,
         reads = reads.filter(F.col("fetched_at") <= F.lit(as_of))
     # One row per table, used both to pick bodies and to label results: materialized
     # once so the payload summaries behind it are computed a single time.
-    ensure_checkpoint_dir(payloads.sparkSession)
-    return latest_per(reads, TABLE).checkpoint()
+    return materialize(latest_per(reads, TABLE), "current_reads")
 
 
 def records_of(payloads: DataFrame, schema_docs: DataFrame, reads: DataFrame) -> DataFrame:

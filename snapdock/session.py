@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the engine expects. All timestamps are UTC; JSON documents
 # follow the usual "last key wins" rule; Arrow batches that carry whole payload
@@ -108,3 +108,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the input a single time
+    (an eager RDD checkpoint runs it once to count and again to save). Used for the
+    small per-read and per-table tables that several later branches of a job read.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(spark, f"materialized/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

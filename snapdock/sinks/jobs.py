@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapdock.operators.catalog import latest_per, listed_tables, run_metadata
 from snapdock.operators.payloads import conformed_records, read_summaries
 from snapdock.operators.snapshots import current_reads
+from snapdock.session import materialize
 from snapdock.sinks.landing import land_reads, landing_name, read_version
 
 TABLE = ["connection_id", "table_name"]
@@ -56,7 +57,8 @@ def ingest_group(spark: SparkSession, listings: DataFrame, schema_docs: DataFram
         .select(*TABLE, "run_id", "request_id", "fetched_at", "n_rows", "failures", "status",
                 F.when(F.coalesce("conforms", F.lit(False)), "landed").otherwise("failed")
                 .alias("outcome"), "primary_keys")
-    ).checkpoint()
+    )
+    status = materialize(status, "ingest_status")
     ok = status.filter(F.col("outcome") == "landed")
     recs = conformed_records(payloads, schema_docs, ok.select("request_id"))
     land_reads(spark, root, ok.select(*TABLE, "request_id", "fetched_at", "n_rows"), recs,
