@@ -52,11 +52,32 @@ _PHYSICAL_TYPE = pa.list_(pa.struct([("column_name", pa.string()), ("arrow_type"
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads with each ``request_id`` once.
 
-    Copies are found from the ``request_id`` column alone (the Parquet scan skips the
-    bodies); only the repeated requests pass through a shuffle. When the set of
-    repeated ids is small, adaptive execution broadcasts it after measuring it, so
-    the bodies never move; otherwise both joins fall back to shuffles.
+    Copies are found from light columns alone (the Parquet scan skips the bodies).
+    For file-backed payloads, one physical copy per repeated request is chosen by
+    its file and row position, and a single scan of the bodies keeps exactly those
+    rows: no body is shuffled or read twice. The chosen-copy list is as small as the
+    number of repeated requests, so adaptive execution broadcasts it after measuring
+    it; beyond that size the join falls back to a shuffle. Other DataFrames drop
+    copies by shuffling only the repeated requests.
     """
+    try:
+        tagged = payloads.select("*", F.col("_metadata.file_path").alias("_copy_file"),
+                                 F.col("_metadata.row_index").alias("_copy_row"))
+    except Exception:
+        tagged = None
+    if tagged is not None:
+        keep = (tagged.select("request_id", "_copy_file", "_copy_row")
+                .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"),
+                                           F.min(F.struct("_copy_file", "_copy_row"))
+                                           .alias("_keep"))
+                .filter(F.col("_n") > 1)
+                .select("request_id", F.col("_keep._copy_file").alias("_keep_file"),
+                        F.col("_keep._copy_row").alias("_keep_row")))
+        j = tagged.join(keep, "request_id", "left")
+        return j.filter(F.col("_keep_file").isNull()
+                        | ((F.col("_copy_file") == F.col("_keep_file"))
+                           & (F.col("_copy_row") == F.col("_keep_row")))
+                        ).select(*payloads.columns)
     repeated = (payloads.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1).select("request_id"))
     single = payloads.join(repeated, "request_id", "left_anti")
@@ -243,20 +264,18 @@ def conformed_records(payloads: DataFrame, schema_docs: DataFrame,
     ``request_ids`` optionally restricts the reads (a semi-join, so a small set of
     chosen reads is broadcast and only their bodies are decoded).
     """
-    p = payloads
+    p = distinct_payloads(payloads)
     if request_ids is not None:
         p = p.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
-    return with_schemas(distinct_payloads(p), schema_docs).mapInArrow(
-        emit_declared_records, RECORDS_DDL)
+    return with_schemas(p, schema_docs).mapInArrow(emit_declared_records, RECORDS_DDL)
 
 
 def physical_records(payloads: DataFrame, request_ids: DataFrame | None = None) -> DataFrame:
     """Records of every complete Arrow payload, keyed by its own physical columns."""
-    p = payloads
+    p = distinct_payloads(payloads)
     if request_ids is not None:
         p = p.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
-    return with_schemas(distinct_payloads(p), None).mapInArrow(
-        emit_physical_records, RECORDS_DDL)
+    return with_schemas(p, None).mapInArrow(emit_physical_records, RECORDS_DDL)
 
 
 # ------------------------------------------------------------------------ queries
