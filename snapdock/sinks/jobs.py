@@ -45,8 +45,13 @@ def ingest_group(spark: SparkSession, listings: DataFrame, schema_docs: DataFram
     the read is quarantined with its reasons). Landing is one partitioned write for
     all tables, then one pointer switch; a rerun skips tables already at their read.
     """
-    listed = listed_tables(listings).select(*TABLE, "run_id").distinct()
-    reads = read_summaries(payloads, schema_docs).select(
+    listed = materialize(listed_tables(listings).select(*TABLE, "run_id").distinct(),
+                         "ingest_listed")
+    # Only the listing runs' payloads are decoded: a semi-join on light columns with
+    # one row per listed table, broadcast when measured small.
+    in_runs = payloads.join(listed.select("run_id", "table_name"), ["run_id", "table_name"],
+                            "left_semi")
+    reads = read_summaries(in_runs, schema_docs).select(
         "run_id", "table_name", "request_id", "fetched_at", "n_rows", "conforms", "status",
         "failures")
     per_run = latest_per(reads, ["run_id", "table_name"])
@@ -60,7 +65,7 @@ def ingest_group(spark: SparkSession, listings: DataFrame, schema_docs: DataFram
     )
     status = materialize(status, "ingest_status")
     ok = status.filter(F.col("outcome") == "landed")
-    recs = conformed_records(payloads, schema_docs, ok.select("request_id"))
+    recs = conformed_records(in_runs, schema_docs, ok.select("request_id"))
     land_reads(spark, root, ok.select(*TABLE, "request_id", "fetched_at", "n_rows"), recs,
                replace_only_newer=False)
     failed = status.filter(F.col("outcome") == "failed")
