@@ -37,7 +37,14 @@ ERROR_BODY_CHARS = 500
 
 
 class SnapshotSourceError(RuntimeError):
-    """A request failed, answered an error status, or answered something unreadable."""
+    """A request failed, answered an error status, or answered something unreadable.
+
+    ``status`` is the HTTP status when the server answered one, else None.
+    """
+
+    def __init__(self, message: str, status: int | None = None):
+        super().__init__(message)
+        self.status = status
 
 
 def verify_ssl_option(value) -> bool:
@@ -93,10 +100,10 @@ class Connection:
             raise SnapshotSourceError(
                 f"server answered 404 for {self.base_url}: the table may not exist, or the "
                 "token is invalid or revoked (the server reports both as not found); "
-                "check the token and the base URL")
+                "check the token and the base URL", 404)
         if status >= 400:
             snippet = body[:ERROR_BODY_CHARS * 4].decode("utf-8", "replace")[:ERROR_BODY_CHARS]
-            raise SnapshotSourceError(f"server answered {status}: {snippet}")
+            raise SnapshotSourceError(f"server answered {status}: {snippet}", status)
 
     def get(self, *parts: str) -> bytes:
         """The body of one GET; errors for statuses of 400 and above."""

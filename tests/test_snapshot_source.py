@@ -136,3 +136,16 @@ def test_options_and_errors(tmp_path):
     with pytest.raises(transport.SnapshotSourceError) as err:
         missing.schema_doc("nope")
     assert "404" in str(err.value) and "token" in str(err.value) and TOKEN not in str(err.value)
+
+
+def test_capture_run_then_ingest(spark, server):
+    from snapdock.sinks.jobs import ingest_group
+    from snapdock.sources.live_capture import capture_run
+    run = capture_run(spark, server, TOKEN, connection_id=7, run_id=1)
+    assert run.payloads.count() == 3
+    status = {r.table_name: (r.status, r.row_count)
+              for r in ingest_group(spark, run.listings, run.schema_docs, run.metadata_docs,
+                                    run.payloads, tempfile.mkdtemp(prefix="live-")).collect()}
+    # customer declares c_comment, which the served rows lack: nullable, so it lands
+    assert status == {"customer": ("landed", 150), "Order Details": ("landed", 3),
+                      "a/b": ("landed", 0)}
