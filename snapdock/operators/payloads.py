@@ -41,6 +41,9 @@ RECORDS_DDL = (
     "fetched_at timestamp, row_no bigint, record map<string,string>"
 )
 
+# Records plus one header row per conforming read (row_no 0, its record count).
+HEADED_DDL = RECORDS_DDL + ", n_rows bigint"
+
 SCHEMA_OK, SCHEMA_MISSING, SCHEMA_INVALID = "ok", "no_schema", "invalid_schema"
 
 _FAILURE_TYPE = pa.list_(pa.struct([("reason", pa.string()), ("column_name", pa.string())]))
@@ -189,16 +192,19 @@ def summarize_only(batches):
 
 
 def _record_batch(batch: pa.RecordBatch, i: int, first_row: int, n: int,
-                  records: pa.MapArray) -> pa.RecordBatch:
+                  records: pa.MapArray, n_rows: int | None = None,
+                  headed: bool = False) -> pa.RecordBatch:
     idx = pa.array(np.full(n, i, dtype=np.int64))
-    return pa.RecordBatch.from_arrays(
-        [batch.column(c).take(idx) for c in READ_COLUMNS]
-        + [pa.array(np.arange(first_row, first_row + n, dtype=np.int64)), records],
-        names=READ_COLUMNS + ["row_no", "record"],
-    )
+    arrays = ([batch.column(c).take(idx) for c in READ_COLUMNS]
+              + [pa.array(np.arange(first_row, first_row + n, dtype=np.int64)), records])
+    names = READ_COLUMNS + ["row_no", "record"]
+    if headed:
+        arrays.append(pa.array([n_rows] * n, pa.int64()))
+        names.append("n_rows")
+    return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool):
+def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool, headed: bool = False):
     for batch in batches:
         bodies = batch.column("body")
         states = batch.column("schema_state").to_pylist()
@@ -206,7 +212,7 @@ def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool):
         for i in range(batch.num_rows):
             body = bodies[i].as_buffer() if bodies[i].is_valid else None
             d = codec.decode(body)
-            if d.status != codec.STATUS_OK:
+            if d.status not in (codec.STATUS_OK, codec.STATUS_EMPTY):
                 continue
             if declared_mode:
                 if states[i] != SCHEMA_OK:
@@ -215,9 +221,14 @@ def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool):
                 if codec.check_conformance(d, declared):
                     continue
                 names = [c.name for c in declared]
-                index = codec._first_index(d.schema)
+                index = codec._first_index(d.schema) if d.schema is not None else {}
             else:
+                if d.status != codec.STATUS_OK:
+                    continue
                 names = list(d.schema.names)
+            if headed:
+                empty_map = codec.build_records([], [], 1)
+                yield _record_batch(batch, i, 0, 1, empty_map, d.n_rows, headed=True)
             row = 1
             for part in d.batches:
                 for chunk in codec.iter_chunks(part):
@@ -226,10 +237,15 @@ def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool):
                         continue
                     texts = (codec.declared_texts(chunk, index, declared) if declared_mode
                              else codec.physical_texts(chunk))
-                    yield _record_batch(batch, i, row, n, codec.build_records(names, texts, n))
+                    yield _record_batch(batch, i, row, n, codec.build_records(names, texts, n),
+                                        None, headed)
                     row += n
 
 
+def emit_headed_records(batches):
+    return _records(batches, True, headed=True)
+
+
 def emit_declared_records(batches):
     return _records(batches, True)
 
@@ -270,6 +286,20 @@ def conformed_records(payloads: DataFrame, schema_docs: DataFrame,
     return with_schemas(p, schema_docs).mapInArrow(emit_declared_records, RECORDS_DDL)
 
 
+def headed_records(payloads: DataFrame, schema_docs: DataFrame,
+                   tables: DataFrame | None = None) -> DataFrame:
+    """Records of conforming reads, each read led by a header row (row_no 0) holding
+    its record count, so one decode gives both the reads and their records.
+
+    ``tables`` (connection_id, table_name) optionally restricts the tables decoded.
+    """
+    p = distinct_payloads(payloads)
+    if tables is not None:
+        p = p.join(tables.select("connection_id", "table_name").distinct(),
+                   ["connection_id", "table_name"], "left_semi")
+    return with_schemas(p, schema_docs).mapInArrow(emit_headed_records, HEADED_DDL)
+
+
 def physical_records(payloads: DataFrame, request_ids: DataFrame | None = None) -> DataFrame:
     """Records of every complete Arrow payload, keyed by its own physical columns."""
     p = distinct_payloads(payloads)
