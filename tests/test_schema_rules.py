@@ -194,3 +194,79 @@ def test_schema_drift_and_merged_schema(spark, request, folder):
     got_m = {(r.connection_id, r.table_name, r.column_name, r.spark_type, r.nullable,
               r.first_seen_at, r.last_seen_at) for r in C.merged_schema(t.schema_docs).collect()}
     assert got_m == merged
+
+
+def py_listing_quarantine(d):
+    out = set()
+    for x in pq.read_table(f"{d}/listings.parquet").to_pylist():
+        if x["http_status"] != 200:
+            continue
+        rid, cid = x["request_id"], x["connection_id"]
+        doc = loads(x["body"])
+        if not isinstance(doc, dict):
+            out.add((rid, cid, "not_json", None, 1))
+            continue
+        if "tables" not in doc:
+            out.add((rid, cid, "no_tables", None, 1))
+            continue
+        if not isinstance(doc["tables"], list):
+            out.add((rid, cid, "tables_not_list", None, 1))
+            continue
+        els = doc["tables"]
+        nameless = sum(1 for e in els if not (isinstance(e, dict) and "table" in e))
+        if nameless:
+            out.add((rid, cid, "nameless_descriptor", None, nameless))
+        counts: dict = {}
+        for e in els:
+            if isinstance(e, dict) and "table" in e:
+                counts[text(e["table"])] = counts.get(text(e["table"]), 0) + 1
+        for n, c in counts.items():
+            if c > 1:
+                out.add((rid, cid, "duplicate_name", n, c))
+    return out
+
+
+def py_schema_quarantine(d):
+    out = set()
+    for x in pq.read_table(f"{d}/schema_docs.parquet").to_pylist():
+        key = (x["request_id"], x["connection_id"], x["table_name"])
+        if x["http_status"] != 200:
+            out.add((*key, "http_error"))
+            continue
+        doc = loads(x["body"])
+        if not isinstance(doc, dict):
+            out.add((*key, "not_json"))
+            continue
+        if "columns" not in doc:
+            out.add((*key, "no_columns"))
+            continue
+        cols = doc["columns"]
+        if not isinstance(cols, list):
+            out.add((*key, "columns_not_list"))
+            continue
+        if not cols:
+            out.add((*key, "empty_columns"))
+        if not all(isinstance(c, dict) and "name" in c for c in cols):
+            out.add((*key, "nameless_column"))
+            continue
+        parsed = usable_columns(x["body"])
+        if len({c[0] for c in parsed}) != len(parsed):
+            out.add((*key, "duplicate_column"))
+        for _, t, _ in parsed:
+            if t.startswith("decimal("):
+                p, s = (int(v) for v in t[8:-1].split(","))
+                if not (1 <= p <= 38 and s <= p):
+                    out.add((*key, "bad_decimal"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quarantines(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    t = ServiceTables(spark, d)
+    got = {(r.request_id, r.connection_id, r.issue, r.detail, r.n)
+           for r in C.listing_quarantine(t.listings).collect()}
+    assert got == py_listing_quarantine(d)
+    got = {(r.request_id, r.connection_id, r.table_name, r.issue)
+           for r in C.schema_doc_quarantine(t.schema_docs).collect()}
+    assert got == py_schema_quarantine(d)
