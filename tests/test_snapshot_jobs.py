@@ -85,3 +85,48 @@ def test_column_profile_exact(spark, request, folder):
         if present:
             assert (lo, hi) == (min(present, key=lambda s: s.encode()),
                                 max(present, key=lambda s: s.encode()))
+
+
+def test_ingest_group_status_matches_listing_runs(spark, sf001):
+    import tempfile
+
+    from test_catalog import latest, loads, text
+    from snapdock.sinks.jobs import ingest_group
+
+    d = sf001
+    rows = {r["request_id"]: r for r in reads(d)}
+    by_run: dict = {}
+    for r in rows.values():
+        k = (r["run_id"], r["table_name"])
+        if k not in by_run or (r["fetched_at"], r["request_id"]) > (by_run[k]["fetched_at"],
+                                                                   by_run[k]["request_id"]):
+            by_run[k] = r
+    metas = latest(pq.read_table(f"{d}/metadata_docs.parquet").to_pylist(),
+                   lambda x: (x["run_id"], x["table_name"]))
+    want = {}
+    for cid, lst in latest(pq.read_table(f"{d}/listings.parquet").to_pylist(),
+                           lambda x: x["connection_id"]).items():
+        doc = loads(lst["body"])
+        if not isinstance(doc, dict) or not isinstance(doc.get("tables", []), list):
+            continue
+        for e in doc.get("tables", []):
+            if not (isinstance(e, dict) and "table" in e):
+                continue
+            name = text(e["table"])
+            p = by_run.get((lst["run_id"], name))
+            m = metas.get((lst["run_id"], name))
+            mdoc = loads(m["body"]) if m else None
+            keys = None
+            if isinstance(mdoc, dict):
+                pk = mdoc.get("primary_keys", [])
+                keys = None if pk is None else tuple(pk)
+            ok = p is not None and p["conforms"]
+            want[(cid, name)] = (p["request_id"] if p else None, "landed" if ok else "failed",
+                                 p["n_rows"] if ok else None, keys)
+    t = ServiceTables(spark, d)
+    got = {(r.connection_id, r.table_name): (r.request_id, r.status, r.row_count,
+                                             None if r.primary_keys is None
+                                             else tuple(r.primary_keys))
+           for r in ingest_group(spark, t.listings, t.schema_docs, t.metadata_docs, t.payloads,
+                                 tempfile.mkdtemp(prefix="ingest-check-")).collect()}
+    assert got == want
