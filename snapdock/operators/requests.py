@@ -334,3 +334,42 @@ c AS (SELECT connection_id, table_name, count(*) AS n FROM r GROUP BY ALL)
 SELECT connection_id, table_name, n AS n_reads_est FROM c
 WHERE n > 0.01 * (SELECT count(*) FROM r)
 """
+
+LOG_PAYLOAD_RECONCILE_SQL = """
+WITH l AS (SELECT DISTINCT request_id, endpoint, connection_id, http_status FROM request_log),
+s AS (SELECT DISTINCT * FROM (
+        SELECT request_id, 'tables' AS source, connection_id, http_status FROM listings
+        UNION ALL SELECT request_id, 'schema', connection_id, http_status FROM schema_docs
+        UNION ALL SELECT request_id, 'metadata', connection_id, http_status FROM metadata_docs
+        UNION ALL SELECT request_id, 'read', connection_id, CAST(NULL AS INTEGER)
+        FROM payloads)),
+j AS (
+  SELECT coalesce(l.request_id, s.request_id) AS request_id, l.endpoint,
+         l.connection_id AS log_conn, l.http_status AS log_status, s.source,
+         s.connection_id AS doc_conn, s.http_status AS doc_status
+  FROM l FULL OUTER JOIN s ON l.request_id = s.request_id)
+SELECT DISTINCT request_id, issue FROM (
+  SELECT request_id, 'missing_payload' AS issue FROM j
+  WHERE endpoint = 'read' AND log_status = 200 AND source IS NULL
+  UNION ALL SELECT request_id, 'missing_doc' FROM j
+  WHERE endpoint IN ('tables', 'schema', 'metadata') AND log_status IS NOT NULL
+        AND source IS NULL
+  UNION ALL SELECT request_id, 'unlogged' FROM j WHERE endpoint IS NULL AND source IS NOT NULL
+  UNION ALL SELECT request_id, 'status_differs' FROM j
+  WHERE endpoint IS NOT NULL AND source IS NOT NULL AND source <> 'read'
+        AND log_status IS DISTINCT FROM doc_status
+  UNION ALL SELECT request_id, 'connection_differs' FROM j
+  WHERE endpoint IS NOT NULL AND source IS NOT NULL AND log_conn IS DISTINCT FROM doc_conn)
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT 'payloads' AS source, request_id, count(*) AS n_copies,
+       count(DISTINCT hash(connection_id, run_id, table_name, fetched_at, content_type,
+                           body)) = 1 AS identical
+FROM payloads GROUP BY request_id HAVING count(*) > 1
+UNION ALL
+SELECT 'request_log', request_id, count(*),
+       count(DISTINCT hash(run_id, connection_id, endpoint, table_name, path, requested_at,
+                           http_status, elapsed_ms, response_bytes, error, logged_at)) = 1
+FROM request_log GROUP BY request_id HAVING count(*) > 1
+"""

@@ -26,9 +26,16 @@ CASES = [
     ("connection_options", lambda t: C.connection_options(t.connections),
      C.CONNECTION_OPTIONS_SQL),
     ("transfer_volume", lambda t: P.transfer_volume(t.payloads), P.TRANSFER_VOLUME_SQL),
+    ("log_payload_reconcile",
+     lambda t: R.log_payload_reconcile(t.request_log, t.listings, t.schema_docs,
+                                       t.metadata_docs, t.payloads),
+     R.LOG_PAYLOAD_RECONCILE_SQL),
+    ("duplicate_deliveries", lambda t: R.duplicate_deliveries(t.payloads, t.request_log),
+     R.DUPLICATE_DELIVERIES_SQL),
 ]
 
-TABLES = ["request_log", "connections", "payloads"]
+TABLES = ["request_log", "connections", "payloads", "listings", "schema_docs",
+          "metadata_docs"]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
