@@ -155,3 +155,45 @@ def test_document_edge_cases(spark):
     assert issues == {(1, "nameless_descriptor", None, 2), (1, "duplicate_name", "a b", 2),
                       (2, "tables_not_list", None, 1), (3, "no_tables", None, 1),
                       (4, "not_json", None, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landing_names(spark, request, folder):
+    import unicodedata
+    d = request.getfixturevalue(folder)
+    listed = {(c, n) for c, _, n, _ in py_catalog_tables(d)}
+    folded: dict = {}
+    for c, n in listed:
+        if n is not None:
+            key = (c, unicodedata.normalize("NFC", n.strip()).casefold())
+            folded.setdefault(key, set()).add(n)
+    got = {(r.connection_id, r.table_name): (r.status, r.landing_name)
+           for r in C.landing_names(ServiceTables(spark, d).listings).collect()}
+    assert set(got) == listed
+    per_conn: dict = {}
+    for (c, n), (status, name) in got.items():
+        bad = (n is None or n.strip() in ("", ".", "..")
+               or len(folded[(c, unicodedata.normalize("NFC", n.strip()).casefold())]) > 1)
+        assert status == ("rejected" if bad else "ok")
+        if bad:
+            assert name is None
+        else:
+            assert re.fullmatch(r"[A-Za-z0-9_]+", name)
+            per_conn.setdefault(c, []).append(name.lower())
+    for names in per_conn.values():
+        assert len(names) == len(set(names))
+
+
+def test_landing_name_rules_on_made_up_listing(spark):
+    # made-up listing: collisions after trimming, case folding and NFC, dot names
+    body = json.dumps({"tables": [{"table": t} for t in
+                                  ["Orders", " orders", "Straße", "STRASSE", ".", "..", "  ",
+                                   "Café", "Café", "a/b", "a b"]]})
+    df = spark.createDataFrame([(1, 9, 1, "2026-03-01 00:00:00", 200, body)],
+                               "request_id long, connection_id long, run_id long, "
+                               "fetched_at string, http_status int, body string") \
+        .withColumn("fetched_at", C.F.to_timestamp("fetched_at"))
+    got = {r.table_name: r.status for r in C.landing_names(df).collect()}
+    assert got == {"Orders": "rejected", " orders": "rejected", "Straße": "rejected",
+                   "STRASSE": "rejected", ".": "rejected", "..": "rejected", "  ": "rejected",
+                   "Café": "rejected", "Café": "rejected", "a/b": "ok", "a b": "ok"}
