@@ -221,7 +221,8 @@ def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return history.keyed_upsert(t.payloads, t.schema_docs, t.metadata_docs)
+    return history.keyed_upsert_into(t.payloads, t.schema_docs, t.metadata_docs,
+                                     fresh_subdir(spark, "keyed_upsert"))
 
 
 def reappearing_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,3 +167,22 @@ def test_snapshot_selection(tables):
     asof = S.snapshot_as_of(p, docs, DAY + dt.timedelta(days=2, hours=1)).collect()
     assert sorted(r.record["Id"] for r in asof) == ["1", "2", "4"]
     assert {r.request_id for r in asof} == {1001}
+
+
+def test_upsert_into_target_in_two_runs(tables):
+    import tempfile
+    p, docs, metas = tables
+    root = tempfile.mkdtemp(prefix="upsert-")
+    early = p.filter(p.request_id <= 1001)
+    H.keyed_upsert_into(early, docs, metas, root)
+    once = sorted((r.key_values[0], r.record["Val"], r.first_seen_at, r.last_changed_at)
+                  for r in H.keyed_upsert(early, docs, metas).collect())
+    again = sorted((r.key_values[0], r.record["Val"], r.first_seen_at, r.last_changed_at)
+                   for r in H.keyed_upsert_into(early, docs, metas, root).collect())
+    assert again == once  # re-applying the same snapshots changes nothing
+    later = p.filter(p.request_id <= 1005)
+    final = sorted((r.key_values[0], r.record["Val"], r.first_seen_at, r.last_changed_at)
+                   for r in H.keyed_upsert_into(later, docs, metas, root).collect())
+    whole = sorted((r.key_values[0], r.record["Val"], r.first_seen_at, r.last_changed_at)
+                   for r in H.keyed_upsert(later, docs, metas).collect())
+    assert final == whole and len(final) == 2
