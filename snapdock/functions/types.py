@@ -51,8 +51,8 @@ def decimal_parts(declared: Column) -> tuple[Column, Column]:
     """Precision and scale of a ``decimal(p,s)`` declaration, null for other types."""
     norm = normalized_type(declared)
     matches = norm.rlike(DECIMAL_PATTERN)
-    precision = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 1).cast("int"))
-    scale = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 2).cast("int"))
+    precision = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 1).try_cast("int"))
+    scale = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 2).try_cast("int"))
     return precision, scale
 
 
@@ -107,3 +107,9 @@ def to_spark_type(type_name: str) -> T.DataType:
     if parts:
         return T.DecimalType(*parts)
     return T.StringType()
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(ts) if not isinstance(ts, str) else F.unix_micros(F.col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions import arrow_codec as codec
 from snapdock.functions.shipping import ship
+from snapdock.functions.types import utc_date
 from snapdock.operators.catalog import ORDER, answered, latest_per, parse_schema_docs
 
 READ_COLUMNS = ["request_id", "connection_id", "run_id", "table_name", "fetched_at"]
@@ -407,7 +408,7 @@ def transfer_volume(payloads: DataFrame) -> DataFrame:
     """Daily bytes moved per connection by table reads (lengths only, no decoding)."""
     p = payloads.select("request_id", "connection_id", "fetched_at",
                         F.length("body").cast("bigint").alias("n")).dropDuplicates(["request_id"])
-    return p.groupBy("connection_id", F.to_date("fetched_at").alias("day")).agg(
+    return p.groupBy("connection_id", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_reads"),
         F.sum("n").alias("body_bytes"),
         F.count(F.when(F.col("n") == 0, 1)).alias("n_empty"),

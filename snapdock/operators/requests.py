@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapdock.functions.types import utc_date
+
 # The client's limits: connect and read timeouts, in milliseconds.
 CONNECT_TIMEOUT_MS = 30_000
 READ_TIMEOUT_MS = 600_000
@@ -26,7 +28,8 @@ def failed(status: Column) -> Column:
 
 
 def day(ts: str) -> Column:
-    return F.to_date(ts).alias("day")
+    """UTC day of a timestamp column, independent of the session time zone."""
+    return utc_date(ts).alias("day")
 
 
 def refresh_cadence(log: DataFrame) -> DataFrame:
