@@ -53,7 +53,7 @@ _PHYSICAL_TYPE = pa.list_(pa.struct([("column_name", pa.string()), ("arrow_type"
 
 # ------------------------------------------------------------------------ inputs
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
+def distinct_payloads(payloads: DataFrame, by_position: bool = True) -> DataFrame:
     """Payloads with each ``request_id`` once.
 
     Copies are found from light columns alone (the Parquet scan skips the bodies).
@@ -62,13 +62,16 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     rows: no body is shuffled or read twice. The chosen-copy list is as small as the
     number of repeated requests, so adaptive execution broadcasts it after measuring
     it; beyond that size the join falls back to a shuffle. Other DataFrames drop
-    copies by shuffling only the repeated requests.
+    copies by shuffling only the repeated requests (``by_position=False`` chooses
+    that way directly, for DataFrames known not to come straight from files).
     """
-    try:
-        tagged = payloads.select("*", F.col("_metadata.file_path").alias("_copy_file"),
-                                 F.col("_metadata.row_index").alias("_copy_row"))
-    except Exception:
-        tagged = None
+    tagged = None
+    if by_position:
+        try:
+            tagged = payloads.select("*", F.col("_metadata.file_path").alias("_copy_file"),
+                                     F.col("_metadata.row_index").alias("_copy_row"))
+        except Exception:
+            tagged = None
     if tagged is not None:
         keep = (tagged.select("request_id", "_copy_file", "_copy_row")
                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"),
@@ -275,13 +278,14 @@ def read_summaries(payloads: DataFrame, schema_docs: DataFrame | None = None) ->
 
 
 def conformed_records(payloads: DataFrame, schema_docs: DataFrame,
-                      request_ids: DataFrame | None = None) -> DataFrame:
+                      request_ids: DataFrame | None = None,
+                      by_position: bool = True) -> DataFrame:
     """Records of conforming reads: declared columns to canonical text, stream order.
 
     ``request_ids`` optionally restricts the reads (a semi-join, so a small set of
     chosen reads is broadcast and only their bodies are decoded).
     """
-    p = distinct_payloads(payloads)
+    p = distinct_payloads(payloads, by_position)
     if request_ids is not None:
         p = p.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
     return with_schemas(p, schema_docs).mapInArrow(emit_declared_records, RECORDS_DDL)

@@ -135,7 +135,8 @@ def snapshot_refresh(spark: SparkSession, payload_stream: DataFrame, schema_docs
             reads = read_summaries(batch, schema_docs).filter("conforms")
             chosen = latest_per(reads.select(*TABLE, "fetched_at", "request_id", "n_rows"),
                                 TABLE)
-            recs = conformed_records(batch, schema_docs, chosen.select("request_id"))
+            recs = conformed_records(batch, schema_docs, chosen.select("request_id"),
+                                     by_position=False)
             land_reads(spark, landing_root, chosen, recs, replace_only_newer=True)
         finally:
             batch.unpersist()
