@@ -216,7 +216,8 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return history.row_history(t.payloads, t.schema_docs, t.metadata_docs)
+    return history.row_history_into(t.payloads, t.schema_docs, t.metadata_docs,
+                                    fresh_subdir(spark, "row_history"))
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

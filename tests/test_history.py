@@ -186,3 +186,21 @@ def test_upsert_into_target_in_two_runs(tables):
     whole = sorted((r.key_values[0], r.record["Val"], r.first_seen_at, r.last_changed_at)
                    for r in H.keyed_upsert(later, docs, metas).collect())
     assert final == whole and len(final) == 2
+
+
+def test_row_history_into_in_two_runs(tables):
+    import tempfile
+    p, docs, metas = tables
+    root = tempfile.mkdtemp(prefix="history-")
+
+    def rows_of(df):
+        return sorted((r.key_values[0], r.valid_from, r.valid_to, r.record["Val"])
+                      for r in df.collect())
+
+    early = p.filter(p.request_id <= 1001)
+    assert rows_of(H.row_history_into(early, docs, metas, root)) == rows_of(
+        H.row_history(early, docs, metas))
+    assert rows_of(H.row_history_into(early, docs, metas, root)) == rows_of(
+        H.row_history(early, docs, metas))
+    assert rows_of(H.row_history_into(p, docs, metas, root)) == rows_of(
+        H.row_history(p, docs, metas))
