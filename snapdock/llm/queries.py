@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.llm import decontaminate, mixing, quality, sharding, simhash
+from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash
 
 #: A text is kept when it is good with at least this probability.
 GOOD = 0.7
@@ -23,6 +23,15 @@ def _fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def text_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from its text alone."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(_fold(F.col("doc_id"), 5) != 0))
+    found = language.detect_language(docs, model)
+    return docs.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.rejected")
+
+
 def fitted_quality(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model of a folder's labels, without those held out for evaluation."""
     labels = _table(spark, folder, "labels").where(_fold(F.col("doc_id"), 4) != 2)
@@ -65,6 +74,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("passages.n_hit") > 0).alias("contaminated"))
 
 
+def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule measures, and whether it and its source pass."""
+    return host_rules.judge_texts(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "failure_rate")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it is in."""
     groups = simhash.simhash_groups(_table(spark, folder, "documents").select("doc_id", "text"))
