@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash
+from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash, substrings
 
 #: A text is kept when it is good with at least this probability.
 GOOD = 0.7
@@ -86,3 +86,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.simhash_groups(_table(spark, folder, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages that occur elsewhere, and a digest of the rest."""
+    left = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -64,7 +64,7 @@ SPACED = WordClass(WHITE_SPACE)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, kept for the next block."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):
@@ -109,7 +109,7 @@ def words(block: Block, kind: WordClass = SPACED) -> Words:
     after[:-1] = inside
     after[block.offsets] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
-    up, down = _power_tables(len(inside))
+    up, down = power_tables(len(inside))
     sums = np.add.reduceat(kind.codes[block.data] * up, starts)
     return Words(mix(sums * down[starts]), starts, ends, first)
 
@@ -137,3 +137,19 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def text_of_word(first: np.ndarray) -> np.ndarray:
     """The text index of each word."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def join_words(block: Block, found: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words joined by one space."""
+    words_at, owner = np.flatnonzero(keep), text_of_word(found.first)[keep]
+    sizes = found.ends[words_at] - found.starts[words_at] + 1
+    last = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
+    sizes = sizes - last
+    begin = np.cumsum(sizes) - sizes
+    at = np.repeat(found.starts[words_at] - begin, sizes) + np.arange(int(sizes.sum()))
+    data = block.data[np.minimum(at, len(block.data) - 1)] if len(at) else np.zeros(0, np.uint8)
+    data[(begin + sizes - 1)[~last]] = 0x20
+    ends = np.bincount(owner, sizes, len(block.offsets) - 1).cumsum()
+    offsets = np.append(0, ends).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).cast(
+        pa.string())
