@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash, substrings
+from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash, substrings, warc
+from snapdock.session import fresh_subdir
 
 #: A text is kept when it is good with at least this probability.
 GOOD = 0.7
@@ -93,3 +94,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     left = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a new archive and report on each record read back from it."""
+    archive = fresh_subdir(spark, "warc")
+    warc.write_warc(_table(spark, folder, "pages"), archive)
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+):", 1).try_cast("long")
+    revisit = F.col("record_type") == "revisit"
+    return warc.read_warc(spark, archive).select(
+        page(F.col("record_id")).alias("page_id"),
+        F.when(revisit, F.col("length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
+        .alias("payload_digest"), "record_type", page(F.col("refers_to")).alias("refers_to"), "complete")
