@@ -28,7 +28,7 @@ from snapdock.llm.text_arrays import Block, WordClass, blocks, mix, text_of_word
 
 ORDER = 4
 SAMPLE_ROWS = 1600
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 UNKNOWN = "und"
 #: The one-character n-gram of a word boundary.
 BOUNDARY = window_hashes(mix(np.array([0x20], np.uint64)), 1)[0]
@@ -114,6 +114,15 @@ def _log_probabilities(model: LanguageModel, letters: Letters) -> np.ndarray:
     return out
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A word for each distinct hash, and the number of each word's hash among them."""
+    order = np.argsort(hashes, kind="stable")
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 def _is_letter(codes: np.ndarray) -> np.ndarray:
     seen = np.zeros(0x110000, bool)
     seen[codes] = True
@@ -129,11 +138,7 @@ def cross_entropies(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray,
         found = words(block, WORDS)
         if not len(found.hashes):
             continue
-        order = np.argsort(found.hashes, kind="stable")
-        new = np.append(True, found.hashes[order][1:] != found.hashes[order][:-1])
-        which = np.empty(len(order), np.int64)
-        which[order] = np.cumsum(new) - 1
-        first = order[new]
+        first, which = _distinct(found.hashes)
         letters = _letters(block, found.starts[first], found.ends[first])
         begin = np.append(0, letters.ends[:-1] + 1)
         has_letter = np.add.reduceat(_is_letter(letters.codes), begin, dtype=np.int64) > 0
@@ -149,21 +154,25 @@ def cross_entropies(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray,
 
 def _one_language(texts: pa.Array) -> tuple[list[dict], list[dict], float]:
     """Interpolated Kneser-Ney log probabilities by n-gram and back-off weights by context."""
-    found, weights = [], []
+    found, times = [], []
     for block in blocks(texts, BLOCK_BYTES):
         cut = words(block, WORDS)
         if len(cut.hashes):
-            found.append(_letters(block, cut.starts, cut.ends))
+            first, which = _distinct(cut.hashes)
+            found.append(_letters(block, cut.starts[first], cut.ends[first]))
+            ends = found[-1].ends
+            times.append(np.repeat(np.bincount(which), np.diff(np.append(-1, ends))))
     codes = np.concatenate([x.codes for x in found]) if found else np.array([0x20], np.uint64)
     reach = np.concatenate([x.reach for x in found]) if found else np.array([1])
     letters = Letters(codes, reach, np.flatnonzero(codes == 0x20))
+    times = np.concatenate(times) if times else np.ones(1, np.int64)
     hashed = _gram_hashes(letters)
     ending = [_before(at, hashes, len(codes)) for at, hashes in hashed]
     grams, backoff, below, unseen = [], [], None, 0.0
     for order in range(1, ORDER + 1):
         at, hashes = hashed[order - 1]
-        keys, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-        at = at[first]
+        keys, first, of = np.unique(hashes, return_index=True, return_inverse=True)
+        counts, at = np.bincount(of, times[at]), at[first]
         if order < ORDER:  # the number of distinct characters before, except at a boundary
             longer_at, longer = hashed[order]
             _, one = np.unique(longer, return_index=True)

@@ -25,6 +25,7 @@ from snapdock.llm.text_arrays import Block, blocks, mix, text_of_word, words
 SLOT_BITS = 18
 ORDERS = (1, 2)
 SAMPLE_ROWS = 6000
+BLOCK_BYTES = 512 << 10
 
 
 class QualityModel(NamedTuple):
@@ -49,7 +50,7 @@ def _repeats(block: Block) -> np.ndarray:
 
 def _indicators(texts: pa.Array):
     """Blocks of (text index, slot) pairs, each pair once, ordered by text."""
-    for block in blocks(texts):
+    for block in blocks(texts, BLOCK_BYTES):
         n = len(block.data)
         owner = np.repeat(np.arange(len(block.offsets) - 1, dtype=np.uint64),
                           np.diff(block.offsets))
