@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from snapdock.functions.shipping import ship
 from snapdock.operators.catalog import catalog_tables
 from snapdock.session import materialize
-from snapdock.sources.transport import Connection, SnapshotSourceError, encode_segment
+from snapdock.sources.transport import Server, SnapshotSourceError, answer, server
 
 ANSWERS_DDL = ("kind string, table_name string, fetched_at timestamp, http_status int, "
                "text_body string, binary_body binary")
@@ -47,47 +47,49 @@ class CapturedRun:
     payloads: DataFrame
 
 
-def _answer(conn: Connection, kind: str, table: str | None):
-    """One request of a run as an answers row; failures keep their status and message."""
+def _answer(where: Server, kind: str, table: str | None) -> list[tuple]:
+    """One request of a run as an answers row, with the whole body whatever its status.
+
+    A request that nothing answered has no row.
+    """
     now = dt.datetime.now(dt.timezone.utc)
     try:
-        body = conn.get() if table is None else conn.get(encode_segment(table), kind)
-        status = 200
+        with answer(where, *(() if table is None else (table, kind))) as stream:
+            status, body = 200, stream.read()
     except SnapshotSourceError as e:
-        status, body = (e.status or 0), str(e).encode()
+        if e.status is None:
+            return []
+        status, body = e.status, e.body
     if kind == "read":
-        return (kind, table, now, status, None, body if status == 200 else None)
-    return (kind, table, now, status, body.decode("utf-8", "replace"), None)
+        return [(kind, table, now, status, None, body)]
+    return [(kind, table, now, status, body.decode("utf-8", "replace"), None)]
 
 
-def _fetch(options: dict):
+def _fetch(where: Server):
     def run(batches):
-        conn = Connection(options["base_url"], options["token"], options["verify_ssl"])
         for batch in batches:
-            rows = [_answer(conn, kind, t)
-                    for t in batch.column("table_name").to_pylist()
-                    for kind in ("schema", "metadata", "read")]
+            rows = [row for t in batch.column("table_name").to_pylist()
+                    for kind in ("schema", "metadata", "read") for row in _answer(where, kind, t)]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(_ANSWERS.names, r)) for r in rows], schema=_ANSWERS)
     return run
 
 
 def capture_run(spark: SparkSession, base_url: str, token: str, verify_ssl=None,
-                connection_id: int = 0, run_id: int | None = None) -> CapturedRun:
-    """Fetch one refresh run on executors and spool it as recorded tables."""
+                connection_id: int = 0, run_id: int | None = None, **options) -> CapturedRun:
+    """Fetch one refresh run on executors and spool it as recorded tables.
+
+    ``options`` are more options of the ``snapshot`` source, such as ``api_path``.
+    """
     ship(spark)
-    conn = Connection.from_options({"base_url": base_url, "token": token,
-                                    "verify_ssl": verify_ssl})
-    options = {"base_url": conn.base_url, "token": conn.token, "verify_ssl": conn.verify_ssl}
+    where = server({"base_url": base_url, "token": token, "verify_ssl": verify_ssl, **options})
     run_id = run_id if run_id is not None else int(time.time() * 1000)
     ids = F.abs(F.xxhash64(F.lit(run_id), F.col("kind"), F.col("table_name")))
 
     def listing(batches):
-        c = Connection(options["base_url"], options["token"], options["verify_ssl"])
         for _ in batches:
-            yield pa.RecordBatch.from_pylist([dict(zip(_ANSWERS.names,
-                                                       _answer(c, "tables", None)))],
-                                             schema=_ANSWERS)
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(_ANSWERS.names, r)) for r in _answer(where, "tables", None)], schema=_ANSWERS)
 
     listed = materialize(spark.range(1).mapInArrow(listing, ANSWERS_DDL), "capture_listing")
     listings = listed.select(
@@ -97,7 +99,7 @@ def capture_run(spark: SparkSession, base_url: str, token: str, verify_ssl=None,
     names = catalog_tables(listings).select("table_name").distinct()
     # One table per task: each read is one request, and tables download in parallel.
     n = max(1, names.count())
-    answers = materialize(names.repartition(n, "table_name").mapInArrow(_fetch(options),
+    answers = materialize(names.repartition(n, "table_name").mapInArrow(_fetch(where),
                                                                         ANSWERS_DDL),
                           "capture_answers")
     base = answers.select(

@@ -27,6 +27,7 @@ clock-based offset makes each trigger, and each restart, take a fresh snapshot.
 from __future__ import annotations
 
 import time
+import warnings
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -37,7 +38,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStre
 from snapdock.functions import arrow_codec as codec
 from snapdock.functions.types import (MAX_DECIMAL_PRECISION, parse_decimal_name,
                                       resolve_type_name, to_spark_type)
-from snapdock.sources.transport import Connection, SnapshotSourceError
+from snapdock.sources.transport import SnapshotSourceError, answer, document, server
 
 VIEW_SCHEMAS = {
     "tables": "position int, table_name string, ingestion_type string",
@@ -75,6 +76,8 @@ def declared_columns(doc) -> list[tuple[str, str | None, str, bool]]:
         if parts and not (1 <= parts[0] <= MAX_DECIMAL_PRECISION and parts[1] <= parts[0]):
             raise SnapshotSourceError(
                 f"column {c['name']!r} declares {declared!r}, which no table can hold")
+        if resolved == "string" and str(declared).strip().lower() != "string":
+            warnings.warn(f"column {c['name']!r} declares {declared!r}; it is read as string", stacklevel=2)
         out.append((str(c["name"]), declared, resolved, _flag(c, "nullable", True)))
     return out
 
@@ -105,6 +108,15 @@ def conform_batch(batch: pa.RecordBatch, columns, index: dict[str, int]) -> pa.R
     return pa.RecordBatch.from_arrays(arrays, names=[c[0] for c in columns])
 
 
+def listed_tables(options: dict) -> list[dict]:
+    """The listing's descriptors that name a table."""
+    listing = document(server(options))
+    tables = listing.get("tables", []) if isinstance(listing, dict) else None
+    if not isinstance(tables, list):
+        raise SnapshotSourceError("table listing has no usable 'tables' list")
+    return [d for d in tables if isinstance(d, dict) and "table" in d]
+
+
 class TablePartition(InputPartition):
     def __init__(self, table: str):
         super().__init__(table)
@@ -112,17 +124,18 @@ class TablePartition(InputPartition):
 
 
 def _read_table(options: dict, table: str, columns) -> object:
-    conn = Connection.from_options(options)
-    decoded = codec.decode(conn.read_body(table))
-    if decoded.status == codec.STATUS_EMPTY:
-        return
-    if decoded.status != codec.STATUS_OK:
-        raise SnapshotSourceError(f"read of {table!r} is not a complete Arrow stream "
-                                  f"({decoded.status})")
-    index = codec._first_index(decoded.schema)
-    for batch in decoded.batches:
-        if batch.num_rows:
-            yield conform_batch(batch, columns, index)
+    """Batches of one table, each decoded as it arrives; a body of no bytes has none."""
+    with answer(server(options), table, "read") as body:
+        if not body.peek(1):
+            return
+        try:
+            stream = pa.ipc.open_stream(body)
+            index = codec._first_index(stream.schema)
+            for batch in stream:
+                if batch.num_rows:
+                    yield conform_batch(batch, columns, index)
+        except pa.ArrowInvalid as e:
+            raise SnapshotSourceError(f"read of {table!r} is not a complete Arrow stream: {e}") from None
 
 
 class SnapshotReader(DataSourceReader):
@@ -136,7 +149,7 @@ class SnapshotReader(DataSourceReader):
 
     def partitions(self):
         if self.view in ("columns", "metadata"):
-            names = [d["table"] for d in Connection.from_options(self.options).list_tables()]
+            names = [d["table"] for d in listed_tables(self.options)]
             return [TablePartition(n) for n in dict.fromkeys(names)]
         return [TablePartition(self.options.get("table") or "")]
 
@@ -144,16 +157,15 @@ class SnapshotReader(DataSourceReader):
         view = self.view
         if view == "deletes":
             return
-        conn = Connection.from_options(self.options)
         if view == "tables":
-            for pos, d in enumerate(conn.list_tables(), 1):
+            for pos, d in enumerate(listed_tables(self.options), 1):
                 yield (pos, d["table"], d.get("ingestion_type"))
         elif view == "columns":
             for pos, (name, declared, resolved, nullable) in enumerate(
-                    declared_columns(conn.schema_doc(partition.table)), 1):
+                    declared_columns(document(server(self.options), partition.table, "schema")), 1):
                 yield (partition.table, pos, name, declared, resolved, nullable)
         elif view == "metadata":
-            doc = conn.metadata_doc(partition.table)
+            doc = document(server(self.options), partition.table, "metadata")
             if isinstance(doc, dict):
                 keys = doc.get("primary_keys", [])
                 yield (partition.table, None if keys is None else [str(k) for k in keys], [],
@@ -200,8 +212,7 @@ class SnapshotSource(DataSource):
         table = self.options.get("table")
         if not table:
             raise ValueError("option 'table' or 'view' is required")
-        conn = Connection.from_options(self.options)
-        return struct_of(declared_columns(conn.schema_doc(table)))
+        return struct_of(declared_columns(document(server(self.options), table, "schema")))
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
         return SnapshotReader(self.options, schema)

@@ -1,156 +1,123 @@
-"""Requests to a snapshot server, over HTTP(S) or from a folder laid out the same way.
+"""Answers of a snapshot server as byte streams, over HTTP(S) or from a folder.
 
-A server answers four GET requests under ``<base_url>/api/serving/tables``: the table
-listing, and per table its schema document, metadata document and Arrow IPC read.
-A ``file://`` base URL reads the same answers from a folder::
+:func:`answer` opens one document. Its address is empty for the table listing, or a table
+name and ``schema``, ``metadata`` or ``read``. A ``file://`` base URL finds the same documents
+in a folder::
 
     <root>/tables.json
     <root>/tables/<encoded name>/schema.json
     <root>/tables/<encoded name>/metadata.json
     <root>/tables/<encoded name>/read.arrows      (may be zero bytes)
 
-where a missing file answers 404. The token is sent as a bearer header and never
-appears in errors.
+The token only ever goes to the server that the options name: redirects are reported, not
+followed, and errors never hold it.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
-import os
 import ssl
-import urllib.error
 import urllib.parse
-import urllib.request
-import warnings
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from typing import BinaryIO, NamedTuple
 
-API_PATH = "/api/serving/tables"
-
-# Client limits, in seconds.
-CONNECT_TIMEOUT_S = 30
-READ_TIMEOUT_S = 600
+ARROW_STREAM = "application/vnd.apache.arrow.stream"
 
 # Spellings of verify_ssl (trimmed, any case) that turn certificate checks off.
 VERIFY_OFF = ("false", "0", "no", "off", "")
 
-ERROR_BODY_CHARS = 500
-
 
 class SnapshotSourceError(RuntimeError):
-    """A request failed, answered an error status, or answered something unreadable.
+    """A request failed, was answered with an error, or with something unreadable.
 
-    ``status`` is the HTTP status when the server answered one, else None.
+    ``status`` and the whole ``body`` are those of the answer, None without one.
     """
 
-    def __init__(self, message: str, status: int | None = None):
+    def __init__(self, message: str, status: int | None = None, body: bytes | None = None):
         super().__init__(message)
-        self.status = status
-
-
-def verify_ssl_option(value) -> bool:
-    """Certificate verification from a loosely typed option: on unless clearly off."""
-    if value is None:
-        return True
-    if isinstance(value, str):
-        return value.strip().lower() not in VERIFY_OFF
-    return bool(value)
+        self.status, self.body = status, body
 
 
-def encode_segment(name: str) -> str:
-    """A table name as one URL path segment: every byte but RFC 3986 unreserved escaped."""
-    return urllib.parse.quote(name, safe="")
-
-
-@dataclass(frozen=True)
-class Connection:
+class Server(NamedTuple):
+    """Where documents come from; timeouts are in seconds."""
     base_url: str
     token: str
     verify_ssl: bool = True
+    api_path: str = "/api/serving/tables"
+    connect_timeout: float = 30.0
+    read_timeout: float = 600.0
+
+
+def server(options: Mapping) -> Server:
+    """The server that data source options describe.
 
-    @staticmethod
-    def from_options(options: dict) -> "Connection":
-        base = options.get("base_url")
-        token = options.get("token")
-        if not base or not str(base).strip():
-            raise ValueError("option 'base_url' is required")
-        if not token or not str(token).strip():
-            raise ValueError("option 'token' is required")
-        verify = verify_ssl_option(options.get("verify_ssl"))
-        if not verify:
-            warnings.warn("certificate verification is off for this connection", stacklevel=2)
-        return Connection(str(base).rstrip("/"), str(token), verify)
-
-    # ------------------------------------------------------------------ requests
-
-    def _url(self, *parts: str) -> str:
-        return self.base_url + API_PATH + "".join("/" + p for p in parts)
-
-    def _file_path(self, *parts: str) -> str:
-        root = urllib.parse.urlparse(self.base_url).path
-        names = {(): "tables.json"}
-        if not parts:
-            return os.path.join(root, names[()])
-        table, leaf = parts
-        return os.path.join(root, "tables", table,
-                            {"schema": "schema.json", "metadata": "metadata.json",
-                             "read": "read.arrows"}[leaf])
-
-    def _raise_for_status(self, status: int, body: bytes) -> None:
-        if status == 404:
-            raise SnapshotSourceError(
-                f"server answered 404 for {self.base_url}: the table may not exist, or the "
-                "token is invalid or revoked (the server reports both as not found); "
-                "check the token and the base URL", 404)
-        if status >= 400:
-            snippet = body[:ERROR_BODY_CHARS * 4].decode("utf-8", "replace")[:ERROR_BODY_CHARS]
-            raise SnapshotSourceError(f"server answered {status}: {snippet}", status)
-
-    def get(self, *parts: str) -> bytes:
-        """The body of one GET; errors for statuses of 400 and above."""
-        if self.base_url.startswith("file://"):
-            path = self._file_path(*parts)
-            if not os.path.exists(path):
-                self._raise_for_status(404, b"")
-            with open(path, "rb") as f:
-                return f.read()
-        req = urllib.request.Request(self._url(*parts),
-                                     headers={"Authorization": f"Bearer {self.token}"})
-        ctx = None
-        if self.base_url.startswith("https://"):
-            ctx = ssl.create_default_context()
-            if not self.verify_ssl:
-                ctx.check_hostname = False
-                ctx.verify_mode = ssl.CERT_NONE
+    ``base_url`` and ``token`` are required; ``verify_ssl`` is on unless clearly off, and
+    ``api_path``, ``connect_timeout`` and ``read_timeout`` have defaults.
+    """
+    given = {k: options.get(k) for k in Server._fields if options.get(k) is not None}
+    for name in ("base_url", "token"):
+        if not str(given.get(name, "")).strip():
+            raise ValueError(f"option '{name}' is required")
+    given["base_url"] = str(given["base_url"]).rstrip("/")
+    if "verify_ssl" in given:
+        given["verify_ssl"] = str(given["verify_ssl"]).strip().lower() not in VERIFY_OFF
+    for name in ("connect_timeout", "read_timeout"):
+        if name in given:
+            given[name] = float(given[name])
+    return Server(**given)
+
+
+@contextmanager
+def answer(where: Server, *address: str) -> Iterator[BinaryIO]:
+    """The body of one document as a stream that can be peeked at."""
+    encoded = [urllib.parse.quote(part, safe="") for part in address]
+    url = urllib.parse.urlsplit(where.base_url)
+    if url.scheme == "file":
+        names = ["tables", *encoded] if encoded else ["tables"]
+        path = "/".join([url.path, *names]) + (".arrows" if address[1:] == ("read",) else ".json")
+        try:
+            body = open(path, "rb")
+        except FileNotFoundError:
+            raise _refused(where, 404, b"") from None
+        with body:
+            yield body
+        return
+    if url.scheme == "https":
+        trust = ssl.create_default_context()
+        if not where.verify_ssl:
+            trust.check_hostname, trust.verify_mode = False, ssl.CERT_NONE
+        link = http.client.HTTPSConnection(url.netloc, timeout=where.connect_timeout, context=trust)
+    else:
+        link = http.client.HTTPConnection(url.netloc, timeout=where.connect_timeout)
+    with closing(link):
         try:
-            with urllib.request.urlopen(req, timeout=READ_TIMEOUT_S, context=ctx) as resp:
-                return resp.read()
-        except urllib.error.HTTPError as e:
-            self._raise_for_status(e.code, e.read() or b"")
-            raise
-        except (urllib.error.URLError, OSError) as e:
-            raise SnapshotSourceError(f"request to {self.base_url} failed: {e}") from None
-
-    def get_json(self, *parts: str):
-        body = self.get(*parts)
+            link.connect()
+            link.sock.settimeout(where.read_timeout)
+            link.request("GET", "/".join([url.path + where.api_path, *encoded]), headers={
+                "Authorization": f"Bearer {where.token}",
+                "Accept": ARROW_STREAM if address[1:] == ("read",) else "application/json"})
+            reply = link.getresponse()
+            if reply.status != 200:
+                raise _refused(where, reply.status, reply.read())
+            yield reply
+            if reply.length:
+                raise SnapshotSourceError(f"the answer of {where.base_url} ended {reply.length} bytes early")
+        except (OSError, http.client.HTTPException) as e:
+            raise SnapshotSourceError(f"request to {where.base_url} failed: {e!r}") from None
+
+
+def _refused(where: Server, status: int, body: bytes) -> SnapshotSourceError:
+    why = {404: ": no such table, or a token that is invalid or revoked (servers report both as not found)",
+           301: ": a redirect, which is not followed", 302: ": a redirect, which is not followed"}
+    return SnapshotSourceError(f"{where.base_url} answered {status}{why.get(status, '')}", status, body)
+
+
+def document(where: Server, *address: str):
+    """One JSON document, parsed."""
+    with answer(where, *address) as body:
         try:
-            return json.loads(body)
+            return json.loads(body.read())
         except ValueError:
-            raise SnapshotSourceError("server answered a body that is not JSON") from None
-
-    # ------------------------------------------------------------------ documents
-
-    def list_tables(self) -> list[dict]:
-        doc = self.get_json()
-        tables = doc.get("tables", []) if isinstance(doc, dict) else None
-        if not isinstance(tables, list):
-            raise SnapshotSourceError("table listing has no usable 'tables' list")
-        return [d for d in tables if isinstance(d, dict) and "table" in d]
-
-    def schema_doc(self, table: str) -> dict:
-        return self.get_json(encode_segment(table), "schema")
-
-    def metadata_doc(self, table: str) -> dict:
-        return self.get_json(encode_segment(table), "metadata")
-
-    def read_body(self, table: str) -> bytes:
-        return self.get(encode_segment(table), "read")
+            raise SnapshotSourceError("the answer is not JSON") from None

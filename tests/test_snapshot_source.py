@@ -122,19 +122,19 @@ def test_stream_refresh_reads_whole_table(spark, server):
 
 def test_options_and_errors(tmp_path):
     with pytest.raises(ValueError):
-        transport.Connection.from_options({"base_url": "", "token": TOKEN})
+        transport.server({"base_url": "", "token": TOKEN})
     with pytest.raises(ValueError):
-        transport.Connection.from_options({"base_url": "https://h"})
-    c = transport.Connection.from_options({"base_url": "https://h///", "token": TOKEN})
-    assert c.base_url == "https://h" and c.verify_ssl
+        transport.server({"base_url": "https://h"})
+    options = {"base_url": "https://h///", "token": TOKEN}
+    assert transport.server(options) == transport.Server("https://h", TOKEN)
+    assert transport.server({**options, "api_path": "/v2", "read_timeout": "5"})[3:] == ("/v2", 30.0, 5.0)
     for v in (True, None, "true", "True", "yes", 1):
-        assert transport.verify_ssl_option(v) is True
+        assert transport.server({**options, "verify_ssl": v}).verify_ssl is True
     for v in (False, "false", "FALSE", "0", "no", "off", "", 0, " Off "):
-        assert transport.verify_ssl_option(v) is False
-    assert transport.encode_segment("a/b c~") == "a%2Fb%20c~"
-    missing = transport.Connection("file://" + str(tmp_path), TOKEN)
+        assert transport.server({**options, "verify_ssl": v}).verify_ssl is False
+    missing = transport.Server("file://" + str(tmp_path), TOKEN)
     with pytest.raises(transport.SnapshotSourceError) as err:
-        missing.schema_doc("nope")
+        transport.document(missing, "nope", "schema")
     assert "404" in str(err.value) and "token" in str(err.value) and TOKEN not in str(err.value)
 
 
