@@ -48,11 +48,14 @@ def normalized_type(declared: Column) -> Column:
 
 
 def decimal_parts(declared: Column) -> tuple[Column, Column]:
-    """Precision and scale of a ``decimal(p,s)`` declaration, null for other types."""
+    """Precision and scale of a ``decimal(p,s)`` declaration, null for other types.
+
+    Numbers too large for an int count as the largest int.
+    """
     norm = normalized_type(declared)
     matches = norm.rlike(DECIMAL_PATTERN)
-    precision = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 1).try_cast("int"))
-    scale = F.when(matches, F.regexp_extract(norm, DECIMAL_PATTERN, 2).try_cast("int"))
+    precision, scale = (F.when(matches, F.coalesce(
+        F.regexp_extract(norm, DECIMAL_PATTERN, i).try_cast("int"), F.lit(2**31 - 1))) for i in (1, 2))
     return precision, scale
 
 

@@ -116,7 +116,7 @@ def listing_quarantine(listings: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------- schema docs
 
 def _column_structs(cols: Column, is_obj: Column) -> tuple[Column, Column]:
-    """(usable, columns-as-structs) from a document's ``columns`` elements.
+    """(usable, elements-as-structs) from a document's ``columns`` elements.
 
     Each element is read once into raw fields; a second pass derives the resolved
     type from those plain strings, so no JSON value is decoded twice.
@@ -144,7 +144,7 @@ def _column_structs(cols: Column, is_obj: Column) -> tuple[Column, Column]:
             scale.alias("scale"),
         )
 
-    structs = F.when(usable, F.transform(F.transform(cols, raw), describe))
+    structs = F.when(is_obj & cols.isNotNull(), F.transform(F.transform(cols, raw), describe))
     return usable, structs
 
 
@@ -169,10 +169,11 @@ def parse_schema_docs(schema_docs: DataFrame) -> DataFrame:
         F.size("cols").alias("n_entries"),
         (F.col("http_status") == 200).alias("answered"),
         usable.alias("usable"),
-        structs.alias("columns"),
-    )
-    names = F.transform("columns", lambda c: c["column_name"])
-    bad_decimal = F.exists("columns", lambda c: c["precision"].isNotNull() & ~decimal_is_valid(
+        structs.alias("entries"),
+    ).withColumn("columns", F.when(F.col("usable"), F.col("entries")))
+    # Judged on all entries: one without a name does not hide what is wrong with others.
+    names = F.filter(F.transform("entries", lambda c: c["column_name"]), lambda n: n.isNotNull())
+    bad_decimal = F.exists("entries", lambda c: c["precision"].isNotNull() & ~decimal_is_valid(
         c["precision"], c["scale"]))
     return (
         df.withColumn("n_columns", F.size("columns"))
@@ -215,9 +216,9 @@ def schema_doc_quarantine(schema_docs: DataFrame) -> DataFrame:
                & (F.col("n_entries") == 0), F.lit("empty_columns")),
         F.when(F.col("answered") & F.col("is_object") & F.col("columns_is_list")
                & ~F.col("usable"), F.lit("nameless_column")),
-        F.when(F.col("answered") & F.col("usable") & F.col("duplicate_names"),
+        F.when(F.col("answered") & F.col("duplicate_names"),
                F.lit("duplicate_column")),
-        F.when(F.col("answered") & F.col("usable") & F.col("bad_decimal"),
+        F.when(F.col("answered") & F.col("bad_decimal"),
                F.lit("bad_decimal")),
     )))
     return p.select("request_id", "connection_id", "table_name", issue.alias("issue"))
@@ -315,8 +316,9 @@ def schema_drift(schema_docs: DataFrame) -> DataFrame:
 def merged_schema(schema_docs: DataFrame) -> DataFrame:
     """One landing schema per table holding every column it has ever declared."""
     cols = _usable_doc_columns(schema_docs)
-    n_docs = cols.groupBy("connection_id", "table_name").agg(
-        F.count_distinct("request_id").alias("n_docs"))
+    # Counted before columns are taken apart: a document without columns lacks them all.
+    n_docs = (parse_schema_docs(schema_docs).filter(F.col("answered") & F.col("usable"))
+              .groupBy("connection_id", "table_name").agg(F.count_distinct("request_id").alias("n_docs")))
     per_doc = cols.groupBy("connection_id", "table_name", "column_name", "request_id").agg(
         F.first("spark_type").alias("spark_type"), F.max("nullable").alias("nullable"),
         F.first("fetched_at").alias("fetched_at"))
@@ -440,7 +442,7 @@ def landing_names(listings: DataFrame) -> DataFrame:
     folded = listed.withColumn("folded", _fold_name("table_name"))
     w = Window.partitionBy("connection_id", "folded")
     trimmed = F.trim("table_name")
-    bad = (F.col("table_name").isNull() | (trimmed == "") | trimmed.isin(".", "..")
+    bad = (F.col("table_name").isNull() | (F.col("folded") == "") | F.col("folded").isin(".", "..")
            | (F.count(F.lit(1)).over(w) > 1))
     stem = F.lower(F.regexp_replace(trimmed, "[^A-Za-z0-9]+", "_"))
     name = F.concat(F.lit("t_"), stem, F.lit("_"), F.lower(F.hex(F.xxhash64("table_name"))))

@@ -178,7 +178,7 @@ def _row_digest(df: DataFrame) -> Column:
     """SHA-256 over a row's columns, binary ones by their own digest."""
     parts = [F.sha2(F.col(f.name), 256).alias(f.name) if f.dataType.typeName() == "binary"
              else F.col(f.name) for f in df.schema.fields]
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
+    return F.sha2(F.to_json(F.struct(*parts), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def duplicate_deliveries(payloads: DataFrame, log: DataFrame) -> DataFrame:

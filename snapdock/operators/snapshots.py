@@ -55,8 +55,7 @@ def snapshot_scan(payloads: DataFrame, schema_docs: DataFrame, connection_id: in
     """
     mine = payloads.filter((F.col("connection_id") == connection_id)
                            & (F.col("table_name") == table_name))
-    docs = schema_docs.filter((F.col("connection_id") == connection_id)
-                              & (F.col("table_name") == table_name))
+    docs = schema_docs.filter(F.col("table_name") == table_name)
     recs = records_of(mine, docs, current_reads(mine, docs))
     return recs.select("request_id", "row_no", "record")
 
@@ -109,30 +108,17 @@ def column_profile(payloads: DataFrame, schema_docs: DataFrame) -> DataFrame:
     )
 
 
-# Below this estimate a column's distinct count is recounted exactly.
-EXACT_BELOW = 1000
-
-
 def column_profile_approx(payloads: DataFrame, schema_docs: DataFrame) -> DataFrame:
-    """Per-column profile with exact null counts and HyperLogLog distinct counts.
-
-    Columns whose estimate is small are recounted exactly; their (column, value)
-    pairs collapse in map-side aggregation, so the recount stays cheap at any size.
-    """
+    """Per-column profile with exact null counts and HyperLogLog distinct counts."""
     declared, cells = _profile_base(payloads, schema_docs)
     stats = cells.groupBy(*TABLE, "column_name").agg(
         F.count("value").alias("n_values"),
-        F.approx_count_distinct("value", 0.01).alias("n_est"))
-    small = stats.filter(F.col("n_est") < EXACT_BELOW).select(*TABLE, "column_name")
-    exact = (cells.filter(F.col("value").isNotNull())
-             .join(small, [*TABLE, "column_name"], "left_semi")
-             .groupBy(*TABLE, "column_name").agg(F.count_distinct("value").alias("n_exact")))
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", 15)).alias("n_est"))
     return (
         declared.join(stats, [*TABLE, "column_name"], "left")
-        .join(exact, [*TABLE, "column_name"], "left")
         .select(*TABLE, "column_name", "n_rows",
                 (F.col("n_rows") - F.coalesce("n_values", F.lit(0))).alias("n_null"),
-                F.coalesce("n_exact", "n_est", F.lit(0)).cast("bigint").alias("n_distinct_est"))
+                F.coalesce("n_est", F.lit(0)).cast("bigint").alias("n_distinct_est"))
     )
 
 

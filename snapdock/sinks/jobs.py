@@ -26,8 +26,7 @@ def land_snapshot(spark: SparkSession, payloads: DataFrame, schema_docs: DataFra
     """
     mine = payloads.filter((F.col("connection_id") == connection_id)
                            & (F.col("table_name") == table_name))
-    docs = schema_docs.filter((F.col("connection_id") == connection_id)
-                              & (F.col("table_name") == table_name))
+    docs = schema_docs.filter(F.col("table_name") == table_name)
     chosen = current_reads(mine, docs)
     recs = conformed_records(mine, docs, chosen.select("request_id"))
     pointers = land_reads(spark, root, chosen, recs)
