@@ -57,7 +57,7 @@ def _header(name: str, value: Column) -> Column:
 
 def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html",
                date: str = "1970-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write a record for each row of ``pages`` to a new folder.
+    """Write a record for each row of ``pages`` to gzipped files in a new folder.
 
     The payload is the body in UTF-8, empty for null. Of rows with equal payloads of at least
     ``REVISIT_BYTES``, that with the smallest key (null last) is stored and the others refer
@@ -97,7 +97,7 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
         _header("WARC-Segment-Total-Length", F.when(F.col("last"), F.octet_length("block"))),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length("part")), F.lit("\r\n"), F.col("part").cast("string"))
-    (parts.select(lines.alias("value")).write.option("lineSep", END)
+    (parts.select(lines.alias("value")).write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
 
 
