@@ -293,14 +293,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     whole = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), F.col(text).alias("text"))
     texts = whole.select("row", "text")
     found = materialize(_find_stretches(texts, length), "stretches")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the joins below see plain tables and can split a hot anchor.
+    often = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "stretches")
     found = materialize(found.join(often, "anchor"), "stretches")
     kinds = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
     kinds = materialize(kinds, "stretches")
-    wide = kinds.groupBy("anchor").agg((F.count("*") >= WIDE).alias("wide"))
-    wanted = (kinds.join(wide, "anchor").groupBy("at.row").agg(F.collect_list(F.struct(
-        "at.first", "at.windows", "anchor", "content", "wide")).alias("wanted")))
+    wide = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= WIDE)
+                       .select("anchor", F.lit(True).alias("wide")), "stretches")
+    wanted = (kinds.join(wide, "anchor", "left").groupBy("at.row").agg(F.collect_list(F.struct(
+        "at.first", "at.windows", "anchor", "content", F.coalesce("wide", F.lit(False)).alias("wide"))).alias("wanted")))
     hits = _search(_cut_out(texts.join(wanted, "row"), length), length).groupBy("anchor", "content").agg(F.bit_or("mask").alias("mask"))
     every = F.expr("shiftleft(1L, at.windows) - 1")
     masks = materialize(kinds.join(hits, ["anchor", "content"], "left").select(
