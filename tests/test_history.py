@@ -204,3 +204,15 @@ def test_row_history_into_in_two_runs(tables):
         H.row_history(early, docs, metas))
     assert rows_of(H.row_history_into(p, docs, metas, root)) == rows_of(
         H.row_history(p, docs, metas))
+
+
+@pytest.mark.parametrize("job", [H.row_history_into, H.keyed_upsert_into])
+def test_late_read_and_stopped_run_change_nothing(spark, tables, tmp_path, job):
+    """A read that comes after later ones, and a run that stops between its two writes."""
+    p, docs, metas = tables
+    whole = sorted(map(str, job(p, docs, metas, str(tmp_path / "whole")).collect()))
+    root = str(tmp_path / "late")
+    job(p.where("request_id NOT IN (1001, 1006)"), docs, metas, root)
+    # What a run leaves that stops after its table and before the reads applied to it.
+    spark.range(5).write.parquet(f"{root}/table/epoch=2")
+    assert sorted(map(str, job(p, docs, metas, root).collect())) == whole
