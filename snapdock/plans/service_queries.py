@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdock.operators import (catalog, connections, history, payloads, read_duration,
                                  requests, snapshots)
-from snapdock.session import fresh_subdir
+from snapdock.session import fresh_subdir, materialize
 from snapdock.sinks import jobs
 from snapdock.sources.tables import ServiceTables, read_stream
 from snapdock.streaming import jobs as streams
@@ -112,8 +112,9 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write failing reads with their reasons to a new quarantine table, and return it."""
     t = _t(spark, data_dir)
-    return payloads.conform_failures(t.payloads, t.schema_docs)
+    return materialize(payloads.conform_failures(t.payloads, t.schema_docs), "quarantine")
 
 
 def row_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
