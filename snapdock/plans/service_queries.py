@@ -3,7 +3,8 @@
 Every function takes a SparkSession and the folder holding the tables
 (``connections``, ``listings``, ``schema_docs``, ``metadata_docs``, ``payloads``,
 ``request_log``) and returns a DataFrame. Jobs that land tables or run streams keep
-their state in a new folder below the session's shared ``spark.checkpoint.dir``.
+their state in ``root``, from which a later call goes on; without one, in a new folder
+below the session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -215,16 +216,18 @@ def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_counts(t.payloads, t.schema_docs, t.metadata_docs)
 
 
-def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_history(spark: SparkSession, data_dir: str,
+                root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return history.row_history_into(t.payloads, t.schema_docs, t.metadata_docs,
-                                    fresh_subdir(spark, "row_history"))
+                                    root or fresh_subdir(spark, "row_history"))
 
 
-def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_upsert(spark: SparkSession, data_dir: str,
+                 root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return history.keyed_upsert_into(t.payloads, t.schema_docs, t.metadata_docs,
-                                     fresh_subdir(spark, "keyed_upsert"))
+                                     root or fresh_subdir(spark, "keyed_upsert"))
 
 
 def reappearing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,41 +312,47 @@ def connection_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------- landing
 
-def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_snapshot(spark: SparkSession, data_dir: str,
+                  root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return jobs.land_snapshot(spark, t.payloads, t.schema_docs, DEFAULT_CONNECTION,
-                              DEFAULT_TABLE, fresh_subdir(spark, "land_snapshot"))
+                              DEFAULT_TABLE, root or fresh_subdir(spark, "land_snapshot"))
 
 
-def ingest_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_group(spark: SparkSession, data_dir: str,
+                 root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return jobs.ingest_group(spark, t.listings, t.schema_docs, t.metadata_docs, t.payloads,
-                             fresh_subdir(spark, "ingest_group"))
+                             root or fresh_subdir(spark, "ingest_group"))
 
 
 # ----------------------------------------------------------------------- streaming
 
-def snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_refresh(spark: SparkSession, data_dir: str,
+                     root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return streams.snapshot_refresh(spark, read_stream(spark, data_dir, "payloads"),
-                                    t.schema_docs, fresh_subdir(spark, "snapshot_refresh"))
+                                    t.schema_docs, root or fresh_subdir(spark, "snapshot_refresh"))
 
 
-def request_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_rate_windows(spark: SparkSession, data_dir: str,
+                         root: str | None = None) -> DataFrame:
     return streams.request_rate_windows(spark, read_stream(spark, data_dir, "request_log"),
-                                        fresh_subdir(spark, "request_rate_windows"))
+                                        root or fresh_subdir(spark, "request_rate_windows"))
 
 
-def request_log_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_log_dedup_stream(spark: SparkSession, data_dir: str,
+                             root: str | None = None) -> DataFrame:
     return streams.request_log_dedup_stream(spark, read_stream(spark, data_dir, "request_log"),
-                                            fresh_subdir(spark, "request_log_dedup"))
+                                            root or fresh_subdir(spark, "request_log_dedup"))
 
 
-def payload_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_stream_validation(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)
     return streams.payload_stream_validation(spark, read_stream(spark, data_dir, "payloads"),
                                              t.schema_docs,
-                                             fresh_subdir(spark, "payload_validation"))
+                                             root or fresh_subdir(spark, "payload_validation"))
 
 
 # -------------------------------------------------------------------------- models
