@@ -7,10 +7,9 @@ task yields either one summary row per payload or record rows a chunk at a time.
 Everything around it (choosing reads, joining declared schemas, aggregating) is
 DataFrame work that Catalyst plans.
 
-Repeated deliveries of one request are identical copies. Summaries are computed on
-every copy and then reduced by ``request_id``, which moves only small rows; record
-jobs reduce the payloads themselves first, shuffling only the requests that were
-actually delivered more than once (:func:`distinct_payloads`).
+Repeated deliveries of one request are identical copies. :func:`distinct_payloads` chooses
+one of them, and the schema that applies, before any body is read. Summaries that need no
+schema are computed on every copy and then reduced, which moves only small rows.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ from snapdock.functions import arrow_codec as codec
 from snapdock.functions.shipping import ship
 from snapdock.functions.types import utc_date
 from snapdock.operators.catalog import ORDER, answered, latest_per, parse_schema_docs
+from snapdock.session import materialize
 
 READ_COLUMNS = ["request_id", "connection_id", "run_id", "table_name", "fetched_at"]
 
@@ -53,43 +54,51 @@ _PHYSICAL_TYPE = pa.list_(pa.struct([("column_name", pa.string()), ("arrow_type"
 
 # ------------------------------------------------------------------------ inputs
 
-def distinct_payloads(payloads: DataFrame, by_position: bool = True) -> DataFrame:
-    """Payloads with each ``request_id`` once.
-
-    Copies are found from light columns alone (the Parquet scan skips the bodies).
-    For file-backed payloads, one physical copy per repeated request is chosen by
-    its file and row position, and a single scan of the bodies keeps exactly those
-    rows: no body is shuffled or read twice. The chosen-copy list is as small as the
-    number of repeated requests, so adaptive execution broadcasts it after measuring
-    it; beyond that size the join falls back to a shuffle. Other DataFrames drop
-    copies by shuffling only the repeated requests (``by_position=False`` chooses
-    that way directly, for DataFrames known not to come straight from files).
+def _placed(payloads: DataFrame) -> DataFrame | None:
+    """Payloads with the file and row each comes from; None where they are not a file scan."""
+    try:
+        return payloads.select("*", F.col("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
+def distinct_payloads(payloads: DataFrame, schema_docs: DataFrame | None = None,
+                      request_ids: DataFrame | None = None, by_position: bool = True,
+                      landable_only: bool = False) -> DataFrame:
+    """The input of a decoder: each chosen request once, with the schema its run declared.
+
+    Everything is settled on light columns first (the Parquet scan skips the bodies): which
+    copy of a repeated delivery counts, which reads are chosen, which schema applies. That
+    table, one small row a read, is written once. Its size is then known, so bodies are not
+    shuffled while it fits a broadcast, and are shuffled once beyond that.
+
+    Payloads that are no file scan have no positions (``by_position=False`` says so without
+    a trial). There only requests delivered more than once are shuffled to drop their copies.
+    ``landable_only`` leaves out reads without a landable schema.
     """
-    tagged = None
-    if by_position:
-        try:
-            tagged = payloads.select("*", F.col("_metadata.file_path").alias("_copy_file"),
-                                     F.col("_metadata.row_index").alias("_copy_row"))
-        except Exception:
-            tagged = None
-    if tagged is not None:
-        keep = (tagged.select("request_id", "_copy_file", "_copy_row")
-                .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"),
-                                           F.min(F.struct("_copy_file", "_copy_row"))
-                                           .alias("_keep"))
-                .filter(F.col("_n") > 1)
-                .select("request_id", F.col("_keep._copy_file").alias("_keep_file"),
-                        F.col("_keep._copy_row").alias("_keep_row")))
-        j = tagged.join(keep, "request_id", "left")
-        return j.filter(F.col("_keep_file").isNull()
-                        | ((F.col("_copy_file") == F.col("_keep_file"))
-                           & (F.col("_copy_row") == F.col("_keep_row")))
-                        ).select(*payloads.columns)
-    repeated = (payloads.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") > 1).select("request_id"))
-    single = payloads.join(repeated, "request_id", "left_anti")
-    copies = payloads.join(repeated, "request_id", "left_semi").dropDuplicates(["request_id"])
-    return single.unionByName(copies)
+    placed = _placed(payloads) if by_position else None
+    if placed is None:
+        repeated = (payloads.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+                    .filter(F.col("n") > 1).select("request_id"))
+        single = payloads.join(repeated, "request_id", "left_anti")
+        copies = payloads.join(repeated, "request_id", "left_semi").dropDuplicates(["request_id"])
+        chosen = single.unionByName(copies)
+        if request_ids is not None:
+            chosen = chosen.join(request_ids.select("request_id").distinct(), "request_id",
+                                 "left_semi")
+        found = with_schemas(chosen, schema_docs)
+        return found.filter(F.col("schema_state") == SCHEMA_OK) if landable_only else found
+    ship(payloads.sparkSession)
+    first = placed.groupBy("request_id").agg(F.min(F.struct(
+        "_file", "_row", "run_id", "table_name")).alias("at")).select("request_id", "at.*")
+    if request_ids is not None:
+        first = first.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
+    keep = _declare(first, schema_docs)
+    if landable_only:
+        keep = keep.filter(F.col("schema_state") == SCHEMA_OK)
+    keep = materialize(keep.select("_file", "_row", "schema_state", "decl"), "chosen_reads")
+    return placed.join(keep, ["_file", "_row"]).select(*READ_COLUMNS, "body", "schema_state", "decl")
 
 
 def declared_schemas(schema_docs: DataFrame) -> DataFrame:
@@ -114,19 +123,22 @@ def declared_schemas(schema_docs: DataFrame) -> DataFrame:
     )
 
 
+def _declare(reads: DataFrame, schema_docs: DataFrame | None) -> DataFrame:
+    """``reads`` with ``schema_state`` and ``decl`` of their run's schema; null without documents."""
+    if schema_docs is None:
+        return reads.withColumns({
+            "schema_state": F.lit(None).cast("string"),
+            "decl": F.lit(None).cast("array<struct<column_name:string,spark_type:string,nullable:boolean>>")})
+    schemas = declared_schemas(schema_docs).select("run_id", "table_name", "schema_state", "decl")
+    return reads.join(schemas, ["run_id", "table_name"], "left").withColumn(
+        "schema_state", F.coalesce("schema_state", F.lit(SCHEMA_MISSING)))
+
+
 def with_schemas(payloads: DataFrame, schema_docs: DataFrame | None) -> DataFrame:
+    """Every payload, copies too, with the schema its run declared, in one plan; streams too."""
     ship(payloads.sparkSession)
-    base = payloads.select(*READ_COLUMNS, "body")
-    if schema_docs is None:
-        return base.select("*", F.lit(None).cast("string").alias("schema_state"),
-                           F.lit(None).cast(
-                               "array<struct<column_name:string,spark_type:string,"
-                               "nullable:boolean>>").alias("decl"))
-    schemas = declared_schemas(schema_docs).select("run_id", "table_name", "schema_state",
-                                                   "decl")
-    return base.join(schemas, ["run_id", "table_name"], "left").select(
-        *READ_COLUMNS, "body",
-        F.coalesce("schema_state", F.lit(SCHEMA_MISSING)).alias("schema_state"), "decl")
+    return _declare(payloads.select(*READ_COLUMNS, "body"), schema_docs).select(
+        *READ_COLUMNS, "body", "schema_state", "decl")
 
 
 # ------------------------------------------------------------- executor functions
@@ -208,7 +220,8 @@ def _record_batch(batch: pa.RecordBatch, i: int, first_row: int, n: int,
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool, headed: bool = False):
+def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool, headed: bool = False,
+             checked: bool = False):
     for batch in batches:
         bodies = batch.column("body")
         states = batch.column("schema_state").to_pylist()
@@ -222,7 +235,7 @@ def _records(batches: Iterator[pa.RecordBatch], declared_mode: bool, headed: boo
                 if states[i] != SCHEMA_OK:
                     continue
                 declared = _declared(decls[i])
-                if codec.check_conformance(d, declared):
+                if not checked and codec.check_conformance(d, declared):
                     continue
                 names = [c.name for c in declared]
                 index = codec._first_index(d.schema) if d.schema is not None else {}
@@ -254,63 +267,63 @@ def emit_declared_records(batches):
     return _records(batches, True)
 
 
+def emit_checked_records(batches):
+    return _records(batches, True, checked=True)
+
+
 def emit_physical_records(batches):
     return _records(batches, False)
 
 
 # --------------------------------------------------------------------- DataFrames
 
-def read_summaries(payloads: DataFrame, schema_docs: DataFrame | None = None) -> DataFrame:
+def read_summaries(payloads: DataFrame, schema_docs: DataFrame | None = None,
+                   request_ids: DataFrame | None = None, by_position: bool = True) -> DataFrame:
     """One row per distinct request: body status, counts and, given schemas, conformance.
 
+    ``request_ids`` restricts the reads decoded where schemas are given.
+
     ``decodable`` is true for ``ok`` and ``empty`` bodies. ``conforms`` (only with
     schemas) requires a decodable body, a landable schema of the same run, and every
     declared column to fit: non-nullable ones present without nulls, values castable.
     """
-    inputs = with_schemas(payloads, schema_docs)
-    fn = summarize_with_schema if schema_docs is not None else summarize_only
-    return (
+    if schema_docs is None:
         # Copies of a request decode to identical summaries: a hash distinct drops them.
-        inputs.mapInArrow(fn, SUMMARY_DDL)
-        .distinct()
-        .withColumn("decodable", F.col("status").isin(codec.STATUS_OK, codec.STATUS_EMPTY))
-    )
+        found = with_schemas(payloads, None).mapInArrow(summarize_only, SUMMARY_DDL).distinct()
+    else:
+        found = distinct_payloads(payloads, schema_docs, request_ids, by_position).mapInArrow(
+            summarize_with_schema, SUMMARY_DDL)
+    return found.withColumn("decodable", F.col("status").isin(codec.STATUS_OK, codec.STATUS_EMPTY))
 
 
 def conformed_records(payloads: DataFrame, schema_docs: DataFrame,
-                      request_ids: DataFrame | None = None,
+                      conforming: DataFrame | None = None,
                       by_position: bool = True) -> DataFrame:
     """Records of conforming reads: declared columns to canonical text, stream order.
 
-    ``request_ids`` optionally restricts the reads (a semi-join, so a small set of
-    chosen reads is broadcast and only their bodies are decoded).
+    ``conforming`` (request_id) optionally names the reads to decode; they are known to
+    conform and are not checked again.
     """
-    p = distinct_payloads(payloads, by_position)
-    if request_ids is not None:
-        p = p.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
-    return with_schemas(p, schema_docs).mapInArrow(emit_declared_records, RECORDS_DDL)
+    chosen = distinct_payloads(payloads, schema_docs, conforming, by_position, landable_only=True)
+    return chosen.mapInArrow(emit_declared_records if conforming is None else emit_checked_records,
+                             RECORDS_DDL)
 
 
 def headed_records(payloads: DataFrame, schema_docs: DataFrame,
-                   tables: DataFrame | None = None) -> DataFrame:
+                   request_ids: DataFrame | None = None) -> DataFrame:
     """Records of conforming reads, each read led by a header row (row_no 0) holding
     its record count, so one decode gives both the reads and their records.
 
-    ``tables`` (connection_id, table_name) optionally restricts the tables decoded.
+    ``request_ids`` optionally restricts the reads decoded.
     """
-    p = distinct_payloads(payloads)
-    if tables is not None:
-        p = p.join(tables.select("connection_id", "table_name").distinct(),
-                   ["connection_id", "table_name"], "left_semi")
-    return with_schemas(p, schema_docs).mapInArrow(emit_headed_records, HEADED_DDL)
+    chosen = distinct_payloads(payloads, schema_docs, request_ids, landable_only=True)
+    return chosen.mapInArrow(emit_headed_records, HEADED_DDL)
 
 
 def physical_records(payloads: DataFrame, request_ids: DataFrame | None = None) -> DataFrame:
     """Records of every complete Arrow payload, keyed by its own physical columns."""
-    p = distinct_payloads(payloads)
-    if request_ids is not None:
-        p = p.join(request_ids.select("request_id").distinct(), "request_id", "left_semi")
-    return with_schemas(p, None).mapInArrow(emit_physical_records, RECORDS_DDL)
+    return distinct_payloads(payloads, request_ids=request_ids).mapInArrow(
+        emit_physical_records, RECORDS_DDL)
 
 
 # ------------------------------------------------------------------------ queries

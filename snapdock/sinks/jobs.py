@@ -46,11 +46,10 @@ def ingest_group(spark: SparkSession, listings: DataFrame, schema_docs: DataFram
     """
     listed = materialize(listed_tables(listings).select(*TABLE, "run_id").distinct(),
                          "ingest_listed")
-    # Only the listing runs' payloads are decoded: a semi-join on light columns with
-    # one row per listed table, broadcast when measured small.
-    in_runs = payloads.join(listed.select("run_id", "table_name"), ["run_id", "table_name"],
-                            "left_semi")
-    reads = read_summaries(in_runs, schema_docs).select(
+    # Only the listing runs' payloads are decoded.
+    in_runs = payloads.select("request_id", "run_id", "table_name").join(
+        listed.select("run_id", "table_name"), ["run_id", "table_name"], "left_semi")
+    reads = read_summaries(payloads, schema_docs, in_runs).select(
         "run_id", "table_name", "request_id", "fetched_at", "n_rows", "conforms", "status",
         "failures")
     per_run = latest_per(reads, ["run_id", "table_name"])

@@ -99,9 +99,9 @@ def payload_stream_validation(spark: SparkSession, payload_stream: DataFrame,
     the conformance failures of decodable reads, plus one row for each body that is
     truncated or not Arrow at all.
     """
-    unique = payload_stream.dropDuplicates(["request_id"])
-    summaries = with_schemas(unique, schema_docs).mapInArrow(summarize_with_schema,
-                                                             SUMMARY_DDL)
+    # Copies decode to equal summaries: dropped after decoding, so no body is shuffled.
+    summaries = with_schemas(payload_stream, schema_docs).mapInArrow(
+        summarize_with_schema, SUMMARY_DDL).dropDuplicates(["request_id"])
     decodable = F.col("status").isin("ok", "empty")
     reasons = F.when(~decodable, F.array(F.struct(
         F.col("status").alias("reason"), F.lit(None).cast("string").alias("column_name")))
@@ -132,7 +132,7 @@ def snapshot_refresh(spark: SparkSession, payload_stream: DataFrame, schema_docs
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            reads = read_summaries(batch, schema_docs).filter("conforms")
+            reads = read_summaries(batch, schema_docs, by_position=False).filter("conforms")
             chosen = latest_per(reads.select(*TABLE, "fetched_at", "request_id", "n_rows"),
                                 TABLE)
             recs = conformed_records(batch, schema_docs, chosen.select("request_id"),
