@@ -400,6 +400,26 @@ def catalog_overview(listings: DataFrame, schema_docs: DataFrame,
     )
 
 
+def deletes_scan(listings: DataFrame, metadata_docs: DataFrame) -> DataFrame:
+    """The deletes that the source reports for each listed table: none.
+
+    A snapshot source has no delete stream, whatever a table's metadata claims, so this
+    makes no request. Deleted records show only when two snapshots are compared.
+    """
+    tables = catalog_tables(listings).select("connection_id", "table_name").distinct()
+    claims = catalog_metadata(metadata_docs).select("connection_id", "table_name", "supports_deletes")
+    return tables.join(claims, ["connection_id", "table_name"], "left").withColumn(
+        "n_deletes", F.lit(0).cast("bigint"))
+
+
+def usable_listings(listings: DataFrame) -> DataFrame:
+    """The distinct names in every answered, usable listing that names any table."""
+    fields = _listing_fields(answered(listings), ["connection_id", *ORDER, "run_id"])
+    return fields.filter("usable").select(
+        "connection_id", *ORDER, "run_id", F.explode(F.array_distinct(F.transform(
+            F.filter("els", _named), lambda d: J.as_text(J.field(d, "table"))))).alias("table_name"))
+
+
 def ingestion_type_mismatch(listings: DataFrame, metadata_docs: DataFrame) -> DataFrame:
     listed = catalog_tables(listings).groupBy("connection_id", "table_name").agg(
         F.min_by("ingestion_type", "position").alias("listed_type"))

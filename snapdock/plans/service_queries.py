@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdock.operators import (catalog, connections, history, payloads, read_duration,
-                                 requests, snapshots)
+                                 read_changes, requests, snapshots)
 from snapdock.session import fresh_subdir, materialize
 from snapdock.sinks import jobs
 from snapdock.sources.tables import ServiceTables, read_stream
@@ -97,6 +97,11 @@ def landing_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.landing_names(_t(spark, data_dir).listings)
 
 
+def deletes_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return catalog.deletes_scan(t.listings, t.metadata_docs)
+
+
 # ------------------------------------------------------------------------ payloads
 
 def payload_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +245,16 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.distinct_keys_approx(t.payloads, t.schema_docs, t.metadata_docs)
 
 
+def redundant_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return read_changes.redundant_reads(t.payloads, t.schema_docs)
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return read_changes.column_drift(t.payloads, t.schema_docs)
+
+
 # ------------------------------------------------------------------------ requests
 
 def refresh_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,6 +321,11 @@ def read_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.read_urls(t.connections, t.schema_docs)
 
 
+def refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return connections.refresh_requests(t.connections, t.listings)
+
+
 def connection_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.connection_clusters(_t(spark, data_dir).connections)
 
@@ -326,6 +346,13 @@ def ingest_group(spark: SparkSession, data_dir: str,
                              root or fresh_subdir(spark, "ingest_group"))
 
 
+def consistent_group_snapshot(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return jobs.consistent_group_snapshot(spark, t.listings, t.schema_docs, t.payloads,
+                                          root or fresh_subdir(spark, "group_snapshot"))
+
+
 # ----------------------------------------------------------------------- streaming
 
 def snapshot_refresh(spark: SparkSession, data_dir: str,

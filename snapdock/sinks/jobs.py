@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.operators.catalog import latest_per, listed_tables, run_metadata
+from snapdock.operators.catalog import (ORDER, latest_per, listed_tables, run_metadata,
+                                        type_fallbacks, usable_listings)
 from snapdock.operators.payloads import conformed_records, read_summaries
 from snapdock.operators.snapshots import current_reads
 from snapdock.session import materialize
@@ -84,3 +85,29 @@ def ingest_group(spark: SparkSession, listings: DataFrame, schema_docs: DataFram
         F.col("outcome").alias("status"),
         F.when(F.col("outcome") == "landed", F.col("n_rows")).alias("row_count"),
         "primary_keys")
+
+
+def consistent_group_snapshot(spark: SparkSession, listings: DataFrame, schema_docs: DataFrame,
+                              payloads: DataFrame, root: str) -> DataFrame:
+    """Publish each connection's tables together, from its newest run that read all of them.
+
+    A run counts when every name in its listing has a conforming read, the newest of that
+    name in the run. All versions are written before one pointer epoch makes them current, so
+    readers never see tables of two runs; a connection without a newer complete run keeps
+    what it has. Declared types that fall back to string go to ``warnings/`` below ``root``.
+    """
+    listed = usable_listings(listings)
+    reads = latest_per(read_summaries(payloads, schema_docs).select(
+        "run_id", "table_name", *ORDER, "n_rows", "conforms"), ["run_id", "table_name"]).select(
+        "run_id", "table_name", F.struct(*ORDER, "n_rows", "conforms").alias("read"))
+    found = materialize(listed.join(reads, ["run_id", "table_name"], "left"), "group_reads")
+    complete = found.groupBy("connection_id", *ORDER, "run_id").agg(
+        F.min(F.coalesce("read.conforms", F.lit(False))).alias("complete")).filter("complete")
+    newest = latest_per(complete.select("connection_id", *ORDER), ["connection_id"]).select("request_id")
+    chosen = materialize(found.join(newest, "request_id", "left_semi").select(
+        *TABLE, "run_id", "read.request_id", "read.fetched_at", "read.n_rows"), "group_snapshot")
+    land_reads(spark, root, chosen.drop("run_id"),
+               conformed_records(payloads, schema_docs, chosen.select("request_id")), replace_only_newer=False)
+    type_fallbacks(schema_docs).join(chosen.select(*TABLE), TABLE, "left_semi").write.parquet(
+        f"{root}/warnings/attempt={uuid.uuid4().hex}")
+    return chosen.select(*TABLE, "run_id", "request_id", F.col("n_rows").alias("row_count"))
