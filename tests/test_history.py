@@ -216,3 +216,16 @@ def test_late_read_and_stopped_run_change_nothing(spark, tables, tmp_path, job):
     # What a run leaves that stops after its table and before the reads applied to it.
     spark.range(5).write.parquet(f"{root}/table/epoch=2")
     assert sorted(map(str, job(p, docs, metas, root).collect())) == whole
+
+
+def test_only_news_is_merged(spark, tables, tmp_path):
+    """A run without new reads writes nothing; a new key rebuilds its table."""
+    import os
+    p, docs, metas = tables
+    root = str(tmp_path)
+    H.row_history_into(p, docs, metas, root)
+    H.row_history_into(p, docs, metas, root)
+    assert os.listdir(f"{root}/table") == ["epoch=1"]
+    other = metas.withColumn("body", H.F.lit('{"primary_keys": ["Val"]}'))
+    assert sorted(map(str, H.row_history_into(p, docs, other, root).collect())) == sorted(
+        map(str, H.row_history_into(p, docs, other, str(tmp_path / "new")).collect()))
