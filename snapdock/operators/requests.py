@@ -33,11 +33,19 @@ def day(ts: str) -> Column:
 
 
 def refresh_cadence(log: DataFrame) -> DataFrame:
-    """How often each connection is refreshed: gaps between run starts, in minutes."""
-    runs = log.groupBy("connection_id", "run_id").agg(F.min("requested_at").alias("start"))
-    w = Window.partitionBy("connection_id").orderBy("start", "run_id")
-    gaps = runs.withColumn(
-        "gap", (F.unix_micros("start") - F.unix_micros(F.lag("start").over(w))) / 60_000_000.0)
+    """How often each connection is refreshed: gaps between run starts, in minutes.
+
+    Runs are put in order a day at a time, and each day's first follows the last of the day
+    with runs before it, so a busy connection is spread over tasks.
+    """
+    runs = log.groupBy("connection_id", "run_id").agg(F.min("requested_at").alias("start")).withColumn(
+        "day", utc_date("start"))
+    days = runs.groupBy("connection_id", "day").agg(F.max("start").alias("last"))
+    before = days.select("connection_id", "day", F.lag("last").over(
+        Window.partitionBy("connection_id").orderBy("day")).alias("last_before"))
+    within = F.lag("start").over(Window.partitionBy("connection_id", "day").orderBy("start", "run_id"))
+    gaps = runs.withColumn("previous", within).join(before, ["connection_id", "day"]).withColumn(
+        "gap", (F.unix_micros("start") - F.unix_micros(F.coalesce("previous", "last_before"))) / 60_000_000.0)
     return gaps.groupBy("connection_id").agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.median("gap").alias("median_gap_minutes"),

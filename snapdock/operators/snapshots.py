@@ -235,8 +235,9 @@ def primary_key_violations(payloads: DataFrame, metadata_docs: DataFrame) -> Dat
             F.coalesce("physical", F.array().cast("array<struct<column_name:string,"
                                                   "arrow_type:string>>")),
             lambda p: p["column_name"] == k)))
-    recs = physical_records(payloads, reads.select("request_id")).join(
-        reads.select("request_id", "primary_keys"), "request_id")
+    # Used twice below: written once, so bodies are summarized once.
+    reads = materialize(reads.select("request_id", "primary_keys"), "keyed_latest_reads")
+    recs = physical_records(payloads, reads).join(reads, "request_id")
     key_values = F.transform("primary_keys", lambda k: F.col("record")[k])
     return (
         recs.groupBy(*TABLE, "request_id", key_values.alias("key_values"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdock.operators import (catalog, connections, history, payloads, read_duration,
                                  read_changes, requests, snapshots)
-from snapdock.session import fresh_subdir, materialize
+from snapdock.session import ENGINE_CONF, fresh_subdir, materialize
 from snapdock.sinks import jobs
 from snapdock.sources.tables import ServiceTables, read_stream
 from snapdock.streaming import jobs as streams
@@ -32,7 +32,14 @@ AS_OF = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 STALE_HOURS = 48.0
 
 
+# Session settings that decide results or where a stream keeps its state; they hold for every
+# job here, also in a session that was not made by this package.
+NEEDED = ("spark.sql.variant.allowDuplicateKeys", "spark.sql.streaming.stateStore.providerClass")
+
+
 def _t(spark: SparkSession, data_dir: str) -> ServiceTables:
+    for key in NEEDED:
+        spark.conf.set(key, ENGINE_CONF[key])
     return ServiceTables(spark, data_dir)
 
 
@@ -364,12 +371,14 @@ def snapshot_refresh(spark: SparkSession, data_dir: str,
 
 def request_rate_windows(spark: SparkSession, data_dir: str,
                          root: str | None = None) -> DataFrame:
+    _t(spark, data_dir)
     return streams.request_rate_windows(spark, read_stream(spark, data_dir, "request_log"),
                                         root or fresh_subdir(spark, "request_rate_windows"))
 
 
 def request_log_dedup_stream(spark: SparkSession, data_dir: str,
                              root: str | None = None) -> DataFrame:
+    _t(spark, data_dir)
     return streams.request_log_dedup_stream(spark, read_stream(spark, data_dir, "request_log"),
                                             root or fresh_subdir(spark, "request_log_dedup"))
 
