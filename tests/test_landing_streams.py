@@ -74,12 +74,17 @@ def test_ingest_group_status_rows(spark, sf001):
 def test_request_log_dedup_stream_survives_restart(spark, odd):
     scratch = tempfile.mkdtemp(prefix="dedup-")
     folder = split_copy(odd, "request_log", 4, scratch)
-    root = os.path.join(scratch, "job")
-    # first run stops after two files, as if stopped; the second resumes
+    root, later = os.path.join(scratch, "job"), {}
+    for name in sorted(os.listdir(folder))[2:]:
+        later[name] = pq.read_table(os.path.join(folder, name))
+        os.remove(os.path.join(folder, name))
+    # The first run is stopped when it has seen two files; the others come before the second.
     q = (streams.request_log_dedup_stream(spark, stream_of(spark, folder, "request_log"), root,
                                           available_now=False))
     q.processAllAvailable()
     q.stop()
+    for name, table in later.items():
+        pq.write_table(table, os.path.join(folder, name))
     out = streams.request_log_dedup_stream(spark, stream_of(spark, folder, "request_log"), root)
     want = duck(odd, "SELECT DISTINCT * FROM request_log", ["request_log"])
     assert rows(out) == want
