@@ -10,7 +10,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from helpers import duck, rows
 from snapdock.operators import payloads as P

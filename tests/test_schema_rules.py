@@ -3,7 +3,6 @@ plain-Python reading of the same documents and bodies."""
 
 from __future__ import annotations
 
-import json
 
 import pyarrow as pa
 import pyarrow.ipc as ipc
