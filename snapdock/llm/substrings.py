@@ -11,7 +11,9 @@ word gives how often the last ``LENGTH`` words occur. Only text that may repeat
 indexed, each shard searches its own stretches, and work grows with the corpus.
 
 An anchor with very many different stretches, such as one at the edge of a popular passage,
-is dealt by whole windows instead, which spreads it over all shards.
+would fill a shard. Its windows are counted one by one instead, by two hashes of their words.
+Counts are summed before they are shuffled, so a passage in any number of texts takes no
+more room in a task than a rare one.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ from snapdock.session import materialize
 
 LENGTH = 35
 ANCHOR = 8
-#: Different stretches of an anchor from which on it is dealt by windows.
+#: Different stretches of an anchor from which on its windows are counted one by one.
 WIDE = 2000
 #: Words in one FM-index.
 INDEX_WORDS = 1 << 20
@@ -49,6 +52,13 @@ def _least_places(values: np.ndarray, width: int) -> np.ndarray:
     return ((np.minimum(best[:len(best) - rest], best[rest:]) if rest else best) & low).astype(np.int64)
 
 
+def _content(found: Words, first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """A hash of the ``size`` words from each of ``first`` on."""
+    up, down = power_tables(len(found.hashes))
+    sums = np.append(np.uint64(0), np.cumsum(mix(found.hashes) * up))
+    return mix((sums[first + size] - sums[first]) * down[first])
+
+
 def stretches(found: Words, length: int) -> tuple[np.ndarray, ...]:
     """Text, first word, number of windows, anchor hash and content hash of each stretch."""
     none = np.zeros(0, np.int64)
@@ -65,10 +75,19 @@ def stretches(found: Words, length: int) -> tuple[np.ndarray, ...]:
     new = np.append(True, (place[1:] != place[:-1]) | (owner[whole[1:]] != owner[whole[:-1]]))
     begin = np.flatnonzero(new)
     first, count = whole[begin], np.diff(np.append(begin, len(whole)))
-    up, down = power_tables(len(found.hashes))
-    sums = np.append(np.uint64(0), np.cumsum(mix(found.hashes) * up))
-    content = mix((sums[first + count + length - 1] - sums[first]) * down[first])
-    return owner[first], first, count, runs[place[begin]], content
+    return owner[first], first, count, runs[place[begin]], _content(found, first, count + length - 1)
+
+
+def single_windows(found: Words, length: int, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns of ``stretches`` for each window with one of the anchors, as its own anchor."""
+    owner, first, count, anchor, content = stretches(found, length)
+    chosen = np.isin(anchor, anchors)
+    if not chosen.any():
+        return tuple(x[:0] for x in (owner, first, count, anchor, content))
+    owner, first, count = owner[chosen], first[chosen], count[chosen]
+    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+    return (np.repeat(owner, count), at, np.ones_like(at), window_hashes(found.hashes, length)[at],
+            _content(found, at, length))
 
 
 def _dense(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +185,15 @@ def repeated_windows(hashes: np.ndarray, first: np.ndarray, length: int) -> np.n
     return out
 
 
-def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
+def _find_stretches(texts: DataFrame, length: int, split: Broadcast | None = None) -> DataFrame:
+    """All stretches of the texts, or the single windows of those whose anchor is in ``split``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch["row"].to_numpy()
             for block in blocks(batch["text"]):
-                owner, first, count, anchor, content = stretches(found := words(block), length)
+                found = words(block)
+                owner, first, count, anchor, content = (
+                    single_windows(found, length, split.value) if split else stretches(found, length))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[block.row + owner]), pa.array((first - found.first[owner]).astype(np.int32)),
                      pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)),
@@ -180,43 +202,38 @@ def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, "row long, first int, windows int, anchor long, content long")
 
 
-def _cut_out(chosen: DataFrame, length: int) -> DataFrame:
-    """The words of chosen stretches, with the key that deals them to a shard."""
-    names = ["key", "anchor", "content", "part", "words"]
+def _cut_out(chosen: DataFrame) -> DataFrame:
+    """The words of chosen stretches."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch["wanted"].to_pylist()
             for block in blocks(batch["text"]):
                 found, out = words(block), []
-                keys = window_hashes(found.hashes, length).view(np.int64)
                 for i in range(len(found.first) - 1):
                     for w in wanted[block.row + i]:
                         at = found.first[i] + w["first"]
-                        pieces = ([(int(keys[at + j]), j, 1) for j in range(w["windows"])] if w["wide"]
-                                  else [(w["anchor"], 0, w["windows"])])
-                        out += [(key, w["anchor"], w["content"], j, block.data[
-                            found.starts[at + j]:found.ends[at + j + n + length - 2]].tobytes())
-                            for key, j, n in pieces]
-                columns = list(zip(*out)) or [()] * 5
+                        out.append((w["anchor"], w["content"], block.data[
+                            found.starts[at]:found.ends[at + w["size"] - 1]].tobytes()))
+                anchor, content, text = list(zip(*out)) or [()] * 3
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.int32()),
-                     pa.array(columns[4], pa.binary()).cast(pa.string())], names)
+                    [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()),
+                     pa.array(text, pa.binary()).cast(pa.string())], ["anchor", "content", "words"])
 
-    return chosen.mapInArrow(cut, "key long, anchor long, content long, part int, words string")
+    return chosen.mapInArrow(cut, "anchor long, content long, words string")
 
 
 def _search(dealt: DataFrame, length: int) -> DataFrame:
     """Bit i of ``mask`` tells whether window i of a stretch occurs twice or more."""
 
-    def index(parts: list[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def index(parts: list[tuple[Words, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         hashes = np.concatenate([p[0].hashes for p in parts])
         first = np.append(0, np.cumsum(np.concatenate([np.diff(p[0].first) for p in parts])))
-        anchor, content, part = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+        anchor, content = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
         hit = np.flatnonzero(repeated_windows(hashes, first, length))
         piece = np.searchsorted(first, hit, side="right") - 1
         mask = np.zeros(len(anchor), np.int64)
-        np.bitwise_or.at(mask, piece, 1 << (hit - first[piece] + part[piece]))
+        np.bitwise_or.at(mask, piece, 1 << (hit - first[piece]))
         some = mask != 0
         return pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (anchor, content, mask)],
                                           ["anchor", "content", "mask"])
@@ -224,24 +241,24 @@ def _search(dealt: DataFrame, length: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            keys, *others = (batch[c].to_numpy() for c in ("key", "anchor", "content", "part"))
+            anchors, contents = batch["anchor"].to_numpy(), batch["content"].to_numpy()
             for block in blocks(batch["words"]):
                 found = words(block)
                 own = slice(block.row, block.row + len(found.first) - 1)
-                key = keys[own]
-                # An index ends where a key does, so equal windows never part.
-                fresh = np.flatnonzero(np.append(last != key[0], key[1:] != key[:-1]))
+                anchor = anchors[own]
+                # An index ends where an anchor does, so equal windows never part.
+                fresh = np.flatnonzero(np.append(last != anchor[0], anchor[1:] != anchor[:-1]))
                 if held and size >= INDEX_WORDS and len(fresh):
                     cut = int(fresh[0])
                     before, after = _split(found, cut)
-                    yield index([*held, (before, *(x[own][:cut] for x in others))])
+                    yield index([*held, (before, anchor[:cut], contents[own][:cut])])
                     held, size, found, own = [], 0, after, slice(own.start + cut, own.stop)
-                held.append((found, *(x[own] for x in others)))
-                size, last = size + len(found.hashes), key[-1]
+                held.append((found, anchors[own], contents[own]))
+                size, last = size + len(found.hashes), anchor[-1]
         if held:
             yield index(held)
 
-    return (dealt.repartition("key").sortWithinPartitions("key")
+    return (dealt.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(search, "anchor long, content long, mask long"))
 
 
@@ -300,14 +317,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
     kinds = materialize(kinds, "stretches")
     wide = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= WIDE)
-                       .select("anchor", F.lit(True).alias("wide")), "stretches")
-    wanted = (kinds.join(wide, "anchor", "left").groupBy("at.row").agg(F.collect_list(F.struct(
-        "at.first", "at.windows", "anchor", "content", F.coalesce("wide", F.lit(False)).alias("wide"))).alias("wanted")))
-    hits = _search(_cut_out(texts.join(wanted, "row"), length), length).groupBy("anchor", "content").agg(F.bit_or("mask").alias("mask"))
+                       .select("anchor"), "stretches")
+    split = wide.toArrow()["anchor"].to_numpy()
+    if len(split):
+        kinds = materialize(kinds.join(wide, "anchor", "left_anti"), "stretches")
+    wanted = kinds.groupBy("at.row").agg(F.collect_list(F.struct(
+        "at.first", (F.col("at.windows") + length - 1).alias("size"), "anchor", "content")).alias("wanted"))
+    hits = _search(_cut_out(texts.join(wanted, "row")), length)
     every = F.expr("shiftleft(1L, at.windows) - 1")
     masks = materialize(kinds.join(hits, ["anchor", "content"], "left").select(
         "anchor", "content", F.when(F.col("copies") > 1, every).otherwise(F.col("mask")).alias("mask"))
         .where("mask IS NOT NULL"), "stretches")
+    if len(split):
+        shared = docs.sparkSession.sparkContext.broadcast(split.view(np.uint64))
+        single = materialize(_find_stretches(texts, length, shared), "stretches")
+        repeated = materialize(single.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")
+                               .select("anchor", "content", F.lit(1).cast("long").alias("mask")), "stretches")
+        found, masks = found.unionByName(single), masks.unionByName(repeated)
     marks = (found.join(masks, ["anchor", "content"]).groupBy("row")
              .agg(F.collect_set(F.struct("first", "mask")).alias("marks")))
 

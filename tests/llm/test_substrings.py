@@ -41,6 +41,26 @@ def test_matches_brute_force(spark, monkeypatch, wide):
     assert Counter(got) == Counter(want)
 
 
+def test_popular_passage_is_spread(spark, monkeypatch):
+    # Made-up texts that all share one passage of 60 words between words of their own.
+    monkeypatch.setattr(substrings, "WIDE", 20)
+    search, largest = substrings._search, []
+
+    def watched(dealt, length):
+        largest.append(dealt.groupBy(dealt.columns[0]).count().agg({"count": "max"}).first()[0] or 0)
+        return search(dealt, length)
+
+    monkeypatch.setattr(substrings, "_search", watched)
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = lambda i, side: " ".join(f"{side}{i}x{j}" for j in range(40))
+    docs = spark.createDataFrame([(i, f"{own(i, 'a')} {passage} {own(i, 'b')}") for i in range(100)],
+                                 "doc_id long, text string")
+    rows = substrings.remove_repeats(docs).collect()
+    assert {(r.doc_id, r.n_removed, r.kept) for r in rows} == {
+        (i, 60, f"{own(i, 'a')} {own(i, 'b')}") for i in range(100)}
+    assert largest[0] < 20
+
+
 def test_counts_of_random_sequences():
     rng = np.random.default_rng(0)
     for length, kinds in ((8, 2), (11, 2), (9, 3)):
