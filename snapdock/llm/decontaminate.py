@@ -203,13 +203,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     inside any occurrence of a benchmark window), and ``matches``: for each item with an
     occurring window its id as a string, the length of its longest verbatim match in words,
     and the word of the text where that match starts. Null texts have no words; items
-    without words match nothing; items that share an id count once.
+    without words match nothing; items that share an id count once. An item without an id
+    is searched like any other, and its matches have a null id.
     """
     spark = docs.sparkSession
     ship(spark)
     item_id, item_text = benchmark.columns
     items = benchmark.select(F.col(item_id).cast("string").alias("id"),
-                             F.col(item_text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+                             F.col(item_text).alias("text")).where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, out = total // part_bytes + 1, docs
     for part in range(parts):

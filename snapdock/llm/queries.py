@@ -65,10 +65,14 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's words that stand in benchmark passages, and the items they are from."""
+    """Each document's words that stand in benchmark passages, and the items they are from.
+
+    ``n_items`` counts different item ids. Words of items without an id count in ``n_hit``
+    and make a document contaminated, but add nothing to ``n_items`` and ``items_sha256``.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.find_passages(docs, _table(spark, folder, "benchmark").select("item_id", "text"))
-    names = F.array_sort(F.array_distinct(F.col("passages.matches.id")))
+    names = F.array_sort(F.array_distinct(F.array_compact("passages.matches.id")))
     return found.select(
         "doc_id", "passages.n_words", "passages.n_hit", F.size(names).cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),

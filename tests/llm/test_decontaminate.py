@@ -8,6 +8,7 @@ import re
 import pytest
 
 from snapdock.llm.decontaminate import find_passages
+from snapdock.llm.queries import benchmark_overlap
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -21,14 +22,15 @@ def brute(text, items):
     for item, passage in items:
         known = split(passage)
         size = min(10, len(known))
-        for j in range(len(known) - size + 1) if known and item is not None else ():
+        for j in range(len(known) - size + 1) if known else ():
             for i in range(len(words) - size + 1):
                 if words[i:i + size] == known[j:j + size]:
                     hit |= set(range(i, i + size))
                     n = size
                     while size == 10 and words[i + n:i + n + 1] == known[j + n:j + n + 1] != []:
                         n += 1
-                    matched[str(item)] = max(matched.get(str(item), 0), n)
+                    name = None if item is None else str(item)
+                    matched[name] = max(matched.get(name, 0), n)
     return len(words), len(hit), matched
 
 
@@ -52,6 +54,16 @@ def test_matches_brute_force(spark, part_bytes):
         assert (row.passages.n_words, row.passages.n_hit, found) == brute(row.text, items), row.doc_id
 
 
+def test_items_without_id_contaminate(spark, tmp_path):
+    # Made-up passages; two of them have lost their id.
+    spark.createDataFrame([(1, "lost words and known words"), (2, "lost words"), (3, "clean")],
+                          "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(None, "lost words"), (None, "words and"), (7, "known words")],
+                          "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in benchmark_overlap(spark, str(tmp_path)).collect()}
+    assert got == {1: (5, 1, True), 2: (2, 0, True), 3: (0, 0, False)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
