@@ -8,7 +8,8 @@ radius agree in at least two of them, so each fingerprint goes to one bucket for
 pair of pieces, and no link is lost. Within a bucket the fingerprints are stored as 64
 vertical bit planes; one pass over the planes updates 64 distances at a time with
 carry-save counters, and a word of 64 distances is abandoned once all exceed the radius.
-Buckets report a spanning star for each linked group, not all its pairs.
+Buckets report a spanning star for each linked group, not all its pairs. A large bucket is
+cut into blocks, and each pair of its blocks is compared on its own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from snapdock.operators.components import connected_components
 from snapdock.session import materialize
 
 HASH_SEED = 42
+#: Fingerprints of a bucket from which on it is cut into blocks of about this size.
+BLOCK = 1 << 15
 _PAIRS_AT_ONCE = 1 << 15
 _VOTES_AT_ONCE = 1 << 15
 
@@ -154,19 +157,33 @@ def _piece_masks(radius: int) -> list[int]:
     return [x | y for x, y in combinations(pieces, 2)]
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
-    """Edges (a, b) that join all distinct fingerprints linked within the radius.
+def _buckets(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint as ``value`` with every ``bucket`` in which it is compared.
 
-    ``fingerprints`` has one column of distinct signed longs.
+    Fingerprints of a large bucket go to one bucket for each pair of blocks with their own,
+    so any two of them still meet.
     """
-    spark = fingerprints.sparkSession
-    ship(spark)
     name = fingerprints.columns[0]
     signed = [m - (1 << 64) if m >> 63 else m for m in _piece_masks(radius)]
     keys = F.array(*(F.xxhash64(F.lit(i), F.col(name).bitwiseAND(F.lit(m)))
                      for i, m in enumerate(signed)))
-    dealt = (fingerprints.select(F.col(name).alias("value"), F.explode(keys).alias("bucket"))
-             .repartition("bucket").sortWithinPartitions("bucket"))
+    dealt = fingerprints.select(F.col(name).alias("value"), F.explode(keys).alias("bucket"))
+    large = (dealt.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+             .where("blocks > 1"))
+    own = F.pmod(F.xxhash64("value"), F.col("blocks"))
+    pairs = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != own),
+                        lambda x: F.xxhash64("bucket", F.least(x, own), F.greatest(x, own)))
+    return dealt.join(F.broadcast(large), "bucket", "left").select("value", F.explode(
+        F.when(F.col("blocks").isNull(), F.array("bucket")).otherwise(pairs)).alias("bucket"))
+
+
+def fingerprint_links(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+    """Edges (a, b) that join all distinct fingerprints linked within the radius.
+
+    ``fingerprints`` has one column of distinct signed longs.
+    """
+    ship(fingerprints.sparkSession)
+    dealt = _buckets(fingerprints, radius).repartition("bucket").sortWithinPartitions("bucket")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []

@@ -98,3 +98,25 @@ def test_links_join_all_close_values(spark, radius):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.simhash_groups(empty).count() == 0
+
+
+def test_large_bucket_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK", 20)
+    rng = random.Random(3)
+    values = sorted({rng.getrandbits(11) for _ in range(400)})  # equal in all higher bits
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    sizes = simhash._buckets(frame, 1).groupBy("bucket").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 100 < len(values)
+
+    def groups(edges):
+        label = {v: v for v in values}
+        for _ in values:
+            before = dict(label)
+            for a, b in edges:
+                label[a] = label[b] = min(label[a], label[b])
+            if label == before:
+                return label
+
+    near = [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 1]
+    found = groups([(r.a, r.b) for r in simhash.fingerprint_links(frame, 1).collect()])
+    assert found == groups(near) and 1 < len(set(found.values())) < len(values)
