@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.llm import decontaminate, host_rules, language, mixing, quality, sharding, simhash, substrings, warc
+from snapdock.llm import (decontaminate, filter_audit, host_rules, language, mixing, quality, sharding, simhash,
+                          substrings, warc)
 from snapdock.session import fresh_subdir
 
 #: A text is kept when it is good with at least this probability.
@@ -111,3 +112,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(revisit, F.col("length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256))
         .alias("payload_digest"), "record_type", page(F.col("refers_to")).alias("refers_to"), "complete")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of every order of five filters removes, for each language."""
+    return filter_audit.audit_documents(_table(spark, folder, "documents").select("doc_id", "text", "lang"),
+                                        _table(spark, folder, "labels"))
