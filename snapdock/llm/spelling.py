@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.functions.shipping import ship
+from snapdock.llm.text_arrays import mix
 from snapdock.session import materialize
 
 #: Letters are counted by their code point's remainder, so every script fits.
@@ -136,6 +137,12 @@ def _expand(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return which, np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size) + first[which]
 
 
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    """A weighted sum of each row, which equal rows share and others hardly ever."""
+    weights = mix(np.arange(1, rows.shape[1] + 1, dtype=np.uint64))
+    return (rows.astype(np.uint64) * weights).sum(1, dtype=np.uint64)
+
+
 def _one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """Which rows of two letter matrices, of equal width or one apart, differ by one edit."""
     width = short.shape[1]
@@ -154,9 +161,13 @@ def near_pairs(asked: Letters, held: Letters) -> Iterator[tuple[np.ndarray, np.n
     """
     widths = [int(x.first[1]) for x in (asked, held)]
     small = np.uint8 if max(x.codes.max() for x in (asked, held)) < 256 else np.uint32
-    rows = [x.codes.astype(small).reshape(-1, w) for x, w in zip((asked, held), widths)]
     counts = [letter_counts(x) for x in (asked, held)]
+    # Words in the order of their counts, so that those of one point stand together.
     orders = [np.lexsort(c.T) for c in counts]
+    rows = [x.codes.astype(small).reshape(-1, w)[o] for x, w, o in zip((asked, held), widths, orders)]
+    # One edit leaves the first or the last half of a word as it was.
+    half = widths[0] // 2
+    halves = [[_row_sums(r[:, :half]), _row_sums(r[:, r.shape[1] - widths[0] + half:])] for r in rows]
     starts = [_groups(o, c) for o, c in zip(orders, counts)]
     sizes = [np.diff(s) for s in starts]
     points = [c[o[s[:-1]]] for c, o, s in zip(counts, orders, starts)]
@@ -164,22 +175,31 @@ def near_pairs(asked: Letters, held: Letters) -> Iterator[tuple[np.ndarray, np.n
     members, leaf_size = np.concatenate(leaves), np.array([len(x) for x in leaves])
     leaf_first = np.cumsum(leaf_size) - leaf_size
     same = widths[0] == widths[1]
+    # A near point's sum differs by one letter's weight, less another's if equally long. Most
+    # others fail by the first bits of the difference, without a look at their counts.
+    sums = [_row_sums(p) for p in points]
+    fits, weights = np.zeros(1 << 16, bool), _row_sums(np.eye(DIMENSIONS, dtype=np.int32))
+    fits[(weights[:, None] - weights * np.uint64(same)).ravel() >> np.uint64(48)] = True
     step = max(1, _PAIRS // 512)
     for begin in range(0, len(points[0]), step):
         who, leaf = tree.reach(points[0][begin:begin + step], same)
         pair, at = _expand(leaf_first[leaf], leaf_size[leaf])
         who, other = who[pair] + begin, members[at]
+        likely = fits[(sums[1][other] - sums[0][who]) >> np.uint64(48)]
+        who, other = who[likely], other[likely]
         apart = np.abs(points[0][who] - points[1][other]).sum(1) <= (2 if same else 1)
         who, other = who[apart], other[apart]
         # Each pair of points stands for all pairs of their words.
-        each = sizes[0][who] * sizes[1][other]
-        for first, last in _cuts(each, max(1, _PAIRS * 16 // widths[1])):
-            a, b = who[first:last], other[first:last]
-            pair, inner = _expand(np.zeros(last - first, np.int64), each[first:last])
-            x = orders[0][starts[0][a[pair]] + inner // sizes[1][b[pair]]]
-            y = orders[1][starts[1][b[pair]] + inner % sizes[1][b[pair]]]
-            near = _one_edit(rows[0][x], rows[1][y])
-            yield x[near], y[near]
+        pair, x = _expand(starts[0][who], sizes[0][who])
+        other = other[pair]
+        for first, last in _cuts(sizes[1][other], max(1, _PAIRS * 16 // widths[1])):
+            at = other[first:last]
+            pair, y = _expand(starts[1][at], sizes[1][at])
+            near_x = x[first:last][pair]
+            kept = (halves[0][0][near_x] == halves[1][0][y]) | (halves[0][1][near_x] == halves[1][1][y])
+            near_x, y = near_x[kept], y[kept]
+            near = _one_edit(rows[0][near_x], rows[1][y])
+            yield orders[0][near_x[near]], orders[1][y[near]]
 
 
 def _cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
