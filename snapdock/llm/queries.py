@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.llm import (decontaminate, filter_audit, host_rules, language, mixing, quality, sharding, simhash,
-                          substrings, warc)
+from snapdock.llm import (byte_repeats, decontaminate, filter_audit, host_rules, language, mixing, quality, sharding,
+                          simhash, substrings, warc)
 from snapdock.session import fresh_subdir
 
 #: A text is kept when it is good with at least this probability.
@@ -118,3 +118,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each step of every order of five filters removes, for each language."""
     return filter_audit.audit_documents(_table(spark, folder, "documents").select("doc_id", "text", "lang"),
                                         _table(spark, folder, "labels"))
+
+
+def earlier_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document an earlier one holds, and a digest of the rest."""
+    left = byte_repeats.remove_later_copies(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
