@@ -281,13 +281,15 @@ def read_summaries(payloads: DataFrame, schema_docs: DataFrame | None = None,
                    request_ids: DataFrame | None = None, by_position: bool = True) -> DataFrame:
     """One row per distinct request: body status, counts and, given schemas, conformance.
 
-    ``request_ids`` restricts the reads decoded where schemas are given.
+    ``request_ids`` restricts the reads decoded.
 
     ``decodable`` is true for ``ok`` and ``empty`` bodies. ``conforms`` (only with
     schemas) requires a decodable body, a landable schema of the same run, and every
     declared column to fit: non-nullable ones present without nulls, values castable.
     """
-    if schema_docs is None:
+    if schema_docs is None and request_ids is not None:
+        found = distinct_payloads(payloads, None, request_ids, by_position).mapInArrow(summarize_only, SUMMARY_DDL)
+    elif schema_docs is None:
         # Copies of a request decode to identical summaries: a hash distinct drops them.
         found = with_schemas(payloads, None).mapInArrow(summarize_only, SUMMARY_DDL).distinct()
     else:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.catalog import ORDER
-from snapdock.operators.payloads import declared_schemas, headed_records
-from snapdock.operators.snapshots import TABLE
+from snapdock.operators.payloads import conformed_records, declared_schemas, headed_records
+from snapdock.operators.snapshots import TABLE, conforming_reads
 from snapdock.session import materialize
 
 
@@ -91,3 +91,55 @@ def column_drift(payloads: DataFrame, schema_docs: DataFrame) -> DataFrame:
         (apart / (F.first("old_rows").cast("double") * F.first("new_rows") * 2)).alias("drift"))
     return pairs.select(*TABLE, "old_request_id", "new_request_id").join(drift, "new_request_id").select(
         *TABLE, "old_request_id", "new_request_id", "column_name", "drift")
+
+
+def renamed_columns(payloads: DataFrame, schema_docs: DataFrame, most: float = 0.2) -> DataFrame:
+    """Pairs of a column that vanishes from one non-empty read to the next and the new column
+    that holds its values.
+
+    ``distance`` is the total variation distance between the shares that each value has of the
+    two columns' non-null values. A pair counts if it is at most ``most`` and below that of every
+    other pair with one of its columns. Only reads around such a change of columns are decoded
+    into records, and columns without a common value never meet.
+    """
+    names = _typed_columns(schema_docs).select("run_id", "table_name", F.col("typed.column_name").alias("names"))
+    order = Window.partitionBy(*TABLE).orderBy(*ORDER)
+    reads = conforming_reads(payloads, schema_docs).filter("n_rows > 0").join(names, ["run_id", "table_name"])
+    changed = materialize(
+        reads.select(*TABLE, F.lag("request_id").over(order).alias("old_request_id"),
+                     F.col("request_id").alias("new_request_id"),
+                     F.array_except(F.lag("names").over(order), "names").alias("gone"),
+                     F.array_except("names", F.lag("names").over(order)).alias("come"))
+        .filter((F.size("gone") > 0) & (F.size("come") > 0)), "changed_columns")
+    sides = changed.select("new_request_id", F.explode(F.array(
+        F.struct(F.col("old_request_id").alias("request_id"), F.lit(True).alias("old"), F.col("gone").alias("names")),
+        F.struct(F.col("new_request_id").alias("request_id"), F.lit(False).alias("old"), F.col("come").alias("names"))))
+        .alias("side")).select("new_request_id", "side.*")
+    counts = materialize(
+        conformed_records(payloads, schema_docs, sides.select("request_id"))
+        .select("request_id", F.explode("record").alias("column_name", "value")).filter("value IS NOT NULL")
+        .join(sides.select("new_request_id", "request_id", "old", F.explode("names").alias("column_name")),
+              ["request_id", "column_name"])
+        .groupBy("new_request_id", "old", "column_name", "value").agg(F.count("*").alias("n")), "changed_values")
+    totals = counts.groupBy("new_request_id", "old", "column_name").agg(F.sum("n").alias("total"))
+    counts = counts.join(totals, ["new_request_id", "old", "column_name"])
+    side = lambda old, name: counts.filter(F.col("old") == old).select(
+        "new_request_id", "value", F.col("column_name").alias(f"{name}_column"),
+        F.col("n").cast("decimal(19,0)").alias(f"{name}_n"), F.col("total").cast("decimal(19,0)").alias(f"{name}_total"))
+    # What two columns have in common, in parts of the product of their sizes: whole numbers.
+    common = (side(True, "old").join(side(False, "new"), ["new_request_id", "value"])
+              .groupBy("new_request_id", "old_column", "new_column", "old_total", "new_total")
+              .agg(F.sum(F.least(F.col("old_n") * F.col("new_total"), F.col("new_n") * F.col("old_total")))
+                   .cast("decimal(38,0)").alias("shared")))
+    whole = F.col("old_total") * F.col("new_total")
+    near = materialize(common.select(
+        "new_request_id", "old_column", "new_column", (whole - F.col("shared")).cast("decimal(38,0)").alias("apart"),
+        whole.cast("decimal(38,0)").alias("whole")).filter(
+        F.col("apart").cast("double") / F.col("whole").cast("double") <= most), "near_columns")
+    rival = near.toDF(*(f"r_{c}" for c in near.columns))
+    beaten = near.join(rival, (F.col("new_request_id") == F.col("r_new_request_id")) & (
+        (F.col("old_column") == F.col("r_old_column")) != (F.col("new_column") == F.col("r_new_column")))
+        & (F.col("r_apart") * F.col("whole") <= F.col("apart") * F.col("r_whole")), "left_anti")
+    return changed.select(*TABLE, "old_request_id", "new_request_id").join(beaten, "new_request_id").select(
+        *TABLE, "old_request_id", "new_request_id", "old_column", "new_column",
+        (F.col("apart").cast("double") / F.col("whole").cast("double")).alias("distance"))

@@ -1,20 +1,22 @@
 """Current and past snapshots of served tables, and their row counts over time.
 
 A table's *current snapshot* is its conforming read with the greatest
-``fetched_at`` (ties: greatest ``request_id``). Reads are chosen on the small
-per-read summaries first; only the chosen bodies are decoded into records.
+``fetched_at`` (ties: greatest ``request_id``). Every refresh brings a whole table
+again, so bodies are tried from the newest on, and an older one only where all newer
+ones of its table failed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.catalog import ORDER, catalog_tables, latest_per, run_metadata
 from snapdock.session import materialize
-from snapdock.operators.payloads import (conformed_records, declared_schemas,
+from snapdock.operators.payloads import (SCHEMA_OK, conformed_records, declared_schemas,
                                          physical_records, read_summaries)
 
 TABLE = ["connection_id", "table_name"]
@@ -26,15 +28,40 @@ def conforming_reads(payloads: DataFrame, schema_docs: DataFrame) -> DataFrame:
         *TABLE, "request_id", "run_id", "fetched_at", "n_rows")
 
 
+def newest_accepted(reads: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each table's newest read that ``judge`` accepts, as ``judge`` returns it.
+
+    ``reads`` has one row a read and no body. ``judge`` gets reads and returns the accepted
+    ones. First it gets each table's newest read, then, for tables without an accepted one,
+    older reads, four times as many each round, so even a table whose reads all fail takes few
+    rounds.
+    """
+    newest_first = Window.partitionBy(*TABLE).orderBy(*(F.col(c).desc() for c in ORDER))
+    waiting = materialize(reads.withColumn("place", F.row_number().over(newest_first)), "reads_newest_first")
+    found, tried, count = None, 0, 1
+    while found is None or not waiting.filter(F.col("place") > tried).isEmpty():
+        batch = waiting.filter((F.col("place") > tried) & (F.col("place") <= tried + count)).drop("place")
+        accepted = materialize(latest_per(judge(batch), TABLE), "accepted_reads")
+        found = accepted if found is None else found.unionByName(accepted)
+        waiting = waiting.join(accepted.select(*TABLE), TABLE, "left_anti")
+        tried, count = tried + count, count * 4
+    return found
+
+
 def current_reads(payloads: DataFrame, schema_docs: DataFrame,
                   as_of: dt.datetime | None = None) -> DataFrame:
-    """Each table's newest conforming read, optionally not after ``as_of``."""
-    reads = conforming_reads(payloads, schema_docs)
+    """Each table's newest conforming read, optionally not after ``as_of``.
+
+    Reads whose run declared no landable schema cannot conform and are not decoded.
+    """
+    reads = payloads.select(*TABLE, "request_id", "run_id", "fetched_at").distinct()
     if as_of is not None:
         reads = reads.filter(F.col("fetched_at") <= F.lit(as_of))
-    # One row per table, used both to pick bodies and to label results: materialized
-    # once so the payload summaries behind it are computed a single time.
-    return materialize(latest_per(reads, TABLE), "current_reads")
+    landable = declared_schemas(schema_docs).filter(F.col("schema_state") == SCHEMA_OK).select("run_id", "table_name")
+    return newest_accepted(
+        reads.join(landable, ["run_id", "table_name"], "left_semi"),
+        lambda tried: read_summaries(payloads, schema_docs, tried).filter("conforms").select(
+            *TABLE, "request_id", "run_id", "fetched_at", "n_rows"))
 
 
 def records_of(payloads: DataFrame, schema_docs: DataFrame, reads: DataFrame) -> DataFrame:
@@ -162,8 +189,7 @@ def table_freshness(listings: DataFrame, payloads: DataFrame, schema_docs: DataF
                     stale_hours: float = 48.0) -> DataFrame:
     """Age of each listed table's newest conforming snapshot, against the newest delivery."""
     ref = payloads.agg(F.max("fetched_at")).scalar()
-    last = conforming_reads(payloads, schema_docs).groupBy(*TABLE).agg(
-        F.max("fetched_at").alias("last_ok_at"))
+    last = current_reads(payloads, schema_docs).select(*TABLE, F.col("fetched_at").alias("last_ok_at"))
     listed = catalog_tables(listings).select(*TABLE).distinct()
     age = (F.unix_micros(ref) - F.unix_micros("last_ok_at")) / F.lit(3_600_000_000.0)
     return (
@@ -203,9 +229,13 @@ def group_summary(connections: DataFrame, listings: DataFrame, payloads: DataFra
 
 
 def latest_decodable_reads(payloads: DataFrame, ok_only: bool = False) -> DataFrame:
-    s = read_summaries(payloads)
-    s = s.filter(F.col("status") == "ok") if ok_only else s.filter("decodable")
-    return latest_per(s.select(*TABLE, *ORDER, "run_id", "status", "physical"), TABLE)
+    """Each table's newest read with a whole body; with ``ok_only`` not an empty one."""
+    def judge(tried: DataFrame) -> DataFrame:
+        s = read_summaries(payloads, request_ids=tried)
+        return s.filter(F.col("status") == "ok" if ok_only else F.col("decodable")).select(
+            *TABLE, *ORDER, "run_id", "status", "physical")
+
+    return newest_accepted(payloads.select(*TABLE, *ORDER).distinct(), judge)
 
 
 def duplicate_records(payloads: DataFrame) -> DataFrame:

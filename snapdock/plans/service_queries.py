@@ -13,10 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdock.operators import (catalog, connections, history, payloads, read_duration,
+from snapdock.operators import (catalog, connections, history, keys, payloads, read_duration,
                                  read_changes, requests, snapshots)
 from snapdock.session import ENGINE_CONF, fresh_subdir, materialize
-from snapdock.sinks import jobs
+from snapdock.sinks import jobs, version_log
 from snapdock.sources.tables import ServiceTables, read_stream
 from snapdock.streaming import jobs as streams
 
@@ -262,6 +262,23 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_changes.column_drift(t.payloads, t.schema_docs)
 
 
+def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return read_changes.renamed_columns(t.payloads, t.schema_docs)
+
+
+# ---------------------------------------------------------------------------- keys
+
+def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return keys.key_discovery(t.payloads, t.schema_docs, t.metadata_docs)
+
+
+def joinable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return keys.joinable_columns(t.payloads, t.schema_docs, t.metadata_docs)
+
+
 # ------------------------------------------------------------------------ requests
 
 def refresh_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +377,20 @@ def consistent_group_snapshot(spark: SparkSession, data_dir: str,
                                           root or fresh_subdir(spark, "group_snapshot"))
 
 
+def landing_history(spark: SparkSession, data_dir: str,
+                    root: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return version_log.landing_history(spark, t.payloads, t.schema_docs,
+                                       root or fresh_subdir(spark, "landing_history"))
+
+
+def landing_cleanup(spark: SparkSession, data_dir: str,
+                    root: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return version_log.landing_cleanup(spark, t.payloads, t.schema_docs,
+                                       root or fresh_subdir(spark, "landing_cleanup"))
+
+
 # ----------------------------------------------------------------------- streaming
 
 def snapshot_refresh(spark: SparkSession, data_dir: str,

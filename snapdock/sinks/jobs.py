@@ -93,7 +93,8 @@ def consistent_group_snapshot(spark: SparkSession, listings: DataFrame, schema_d
 
     A run counts when every name in its listing has a conforming read, the newest of that
     name in the run. All versions are written before one pointer epoch makes them current, so
-    readers never see tables of two runs; a connection without a newer complete run keeps
+    readers never see tables of two runs, and tables that left the group are no longer published;
+    a connection without a newer complete run keeps
     what it has. Declared types that fall back to string go to ``warnings/`` below ``root``.
     """
     listed = usable_listings(listings)
@@ -107,7 +108,8 @@ def consistent_group_snapshot(spark: SparkSession, listings: DataFrame, schema_d
     chosen = materialize(found.join(newest, "request_id", "left_semi").select(
         *TABLE, "run_id", "read.request_id", "read.fetched_at", "read.n_rows"), "group_snapshot")
     land_reads(spark, root, chosen.drop("run_id"),
-               conformed_records(payloads, schema_docs, chosen.select("request_id")), replace_only_newer=False)
+               conformed_records(payloads, schema_docs, chosen.select("request_id")), replace_only_newer=False,
+               whole_connections=True)
     type_fallbacks(schema_docs).join(chosen.select(*TABLE), TABLE, "left_semi").write.parquet(
         f"{root}/warnings/attempt={uuid.uuid4().hex}")
     return chosen.select(*TABLE, "run_id", "request_id", F.col("n_rows").alias("row_count"))

@@ -92,3 +92,18 @@ def test_planned_requests_and_deletes(spark):
         "body", catalog.F.lit('{"supports_deletes": true}'))
     assert {tuple(r) for r in catalog.deletes_scan(listings, claims).collect()} == {
         (1, "x y", True, 0), (1, None, None, 0), (1, "ä/b", None, 0)}
+
+
+def test_tables_that_left_a_group_are_not_published(spark, odd, service, tmp_path):
+    t, root = service[0], str(tmp_path)
+    first = jobs.consistent_group_snapshot(spark, t.listings, t.schema_docs, t.payloads, root).collect()
+    groups = Counter(r.connection_id for r in first)
+    connection = next(c for c, n in groups.items() if n > 1)
+    run, kept = next((r.run_id, r.table_name) for r in first if r.connection_id == connection)
+    # The same run again, with a listing made up to name one table only.
+    body = json.dumps({"tables": [{"table": kept}]})
+    fewer = t.listings.withColumn("body", read_changes.F.when(read_changes.F.col("run_id") == run, body)
+                                  .otherwise(read_changes.F.col("body")))
+    jobs.consistent_group_snapshot(spark, fewer, t.schema_docs, t.payloads, root)
+    left = Counter(r.connection_id for r in current_pointers(spark, root).collect())
+    assert left == {**groups, connection: 1}
