@@ -37,7 +37,7 @@ SYMBOL_BYTES = 5
 #: Different stretches of an anchor from which on their windows are dealt one by one.
 WIDE = 2000
 #: Documents that tell the most common anchors, and the share of them that makes one common.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 5_000
 COMMON = 1 / 500
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _NO_ID = (1 << 63) - 1
