@@ -32,8 +32,8 @@ from snapdock.session import materialize
 LENGTH = 50
 ANCHOR = 20
 #: Bytes in one collection, and in one symbol of it at most.
-COLLECTION_BYTES = 1 << 18
-SYMBOL_BYTES = 5
+COLLECTION_BYTES = 50_000
+SYMBOL_BYTES = 10
 #: Different stretches of an anchor from which on their windows are dealt one by one.
 WIDE = 2000
 #: Documents that tell the most common anchors, and the share of them that makes one common.
@@ -93,12 +93,32 @@ def stretches(block: Block, length: int) -> Stretches:
 def _symbols(data: np.ndarray, length: int) -> tuple[np.ndarray, int]:
     """The symbol that starts at each byte, and its size, a divisor of ``length``."""
     size = max(n for n in range(1, SYMBOL_BYTES + 1) if length % n == 0)
+    half = (size + 1) // 2
     padded = np.append(data, np.zeros(size, np.uint8)).astype(np.uint64)
-    packed = sum(padded[k:len(data) + k] << np.uint64(8 * k) for k in range(size))
+    count = len(data) + size - half
+    packed = sum(padded[k:count + k] << np.uint64(8 * k) for k in range(half))
     known, code = np.unique(packed, return_inverse=True)
+    if size > half:
+        known, code = np.unique(code[:len(data)] * len(known) + code[size - half:], return_inverse=True)
     return code.astype(np.uint16 if len(known) < 1 << 16 else np.int64), size
 
 
+def _lowest_between(values: np.ndarray):
+    """A function for the lowest of ``values`` from one place to another, both included."""
+    table = np.empty((len(values).bit_length(), len(values)), np.uint8)
+    table[0] = values
+    for k in range(1, len(table)):
+        width = 1 << (k - 1)
+        table[k] = table[k - 1]
+        np.minimum(table[k - 1, :-width], table[k - 1, width:], out=table[k, :-width])
+
+    def lowest(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        level = np.frexp((last - first + 1).astype(np.float64))[1] - 1
+        return np.minimum(table[level, first], table[level, last + 1 - (1 << level)])
+
+    return lowest
+
+
 def least_documents(data: np.ndarray, first: np.ndarray, document: np.ndarray, length: int) -> np.ndarray:
     """For each byte of the texts ``first[i]:first[i + 1]`` of ``data``: the least document of
     all texts that hold the ``length`` bytes from there on. Undefined nearer to a text's end.
@@ -124,8 +144,7 @@ def least_documents(data: np.ndarray, first: np.ndarray, document: np.ndarray, l
     bwt, common = ahead(owner, 0), np.zeros(texts, np.uint8)
     newest = np.arange(texts)
     for column in range(1, int((end - begin).max()) // size + 1):
-        # From the last to the first: then no range below reaches over to the next one.
-        newest = np.sort(newest[bwt[newest] != whole])[::-1]
+        newest = newest[bwt[newest] != whole]
         # Where each symbol of the transform leads, and which equal ones stand next to it.
         order = np.argsort(bwt, kind="stable")
         lead = np.empty(len(order), np.int64)
@@ -134,13 +153,10 @@ def least_documents(data: np.ndarray, first: np.ndarray, document: np.ndarray, l
         near = np.stack([order[np.maximum(at - 1, 0)], order[np.minimum(at + 1, len(order) - 1)]])
         symbol = bwt[newest]
         alike = (bwt[near] == symbol) & np.stack([at > 0, at < len(order) - 1])
-        padded = np.append(common, np.uint8(0))
-        shared = []
+        lowest, shared = _lowest_between(common), []
         for low, high, some in ((near[0], newest, alike[0]), (newest, near[1], alike[1])):
             value = np.zeros(len(newest), np.uint8)
-            if some.any():
-                ends = np.stack([low[some] + 1, high[some] + 1], axis=1).ravel()
-                value[some] = np.minimum(np.minimum.reduceat(padded, ends)[::2], 254) + 1
+            value[some] = np.minimum(lowest(low[some] + 1, high[some]), 254) + 1
             shared.append(value)
         # Make room for the new suffixes and put each in its place.
         place = texts + at
