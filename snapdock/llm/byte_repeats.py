@@ -185,7 +185,7 @@ def least_documents(data: np.ndarray, first: np.ndarray, document: np.ndarray, l
 # ------------------------------------------------------------------------ DataFrames
 
 def _find(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
-    """All stretches; ``deal`` spreads those of common anchors over all tasks."""
+    """All stretches. ``deal`` is their anchor; those of ``common`` ones are spread by their row."""
     shared = texts.sparkSession.sparkContext.broadcast(np.sort(common))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,13 +198,13 @@ def _find(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
                 row = rows[block.row + text]
                 often = np.isin(anchor, shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(often, row, anchor)), pa.array(often), pa.array(anchor),
+                    [pa.array(np.where(often, row, anchor)), pa.array(anchor, mask=~often),
                      pa.array(found.content.view(np.int64)), pa.array(documents[block.row + text]), pa.array(row),
                      pa.array((found.first - block.offsets[text]).astype(np.int32)),
                      pa.array(found.windows.astype(np.int16))],
-                    ["deal", "often", "anchor", "content", "document", "row", "first", "windows"])
+                    ["deal", "common", "content", "document", "row", "first", "windows"])
 
-    return texts.mapInArrow(find, "deal long, often boolean, anchor long, content long, document long, row long, "
+    return texts.mapInArrow(find, "deal long, common long, content long, document long, row long, "
                                   "first int, windows short")
 
 
@@ -212,32 +212,34 @@ def _common_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """Anchors that a good share of a sample of documents holds; there are few of them."""
     share = min(1.0, SAMPLE_DOCS / max(texts.count(), 1))
     drawn = texts.where(F.shiftrightunsigned(F.xxhash64("row", F.lit(5)), 11) < int(share * (1 << 53)))
-    held = _find(drawn, length, np.zeros(0, np.int64)).groupBy("anchor").agg(F.count("*").alias("n"))
+    held = _find(drawn, length, np.zeros(0, np.int64)).groupBy("deal").agg(F.count("*").alias("n"))
     least = max(20, int(SAMPLE_DOCS * COMMON))
-    return held.where(F.col("n") >= least).select("anchor").toArrow()["anchor"].to_numpy()
+    return held.where(F.col("n") >= least).select("deal").toArrow()["deal"].to_numpy()
 
 
 def _in_several(found: DataFrame) -> DataFrame:
     """Stretches whose anchor occurs in more than one document; others cannot repeat."""
-    columns = ["anchor", "content", "document", "row", "first", "windows"]
+    columns = ["content", "document", "row", "first", "windows"]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by anchor and document. The last row of a batch waits for the next one.
+        # Rows come by anchor. Those of the last one wait for more while one document holds it.
         held, last, known = None, None, False
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            anchor, document = table["anchor"].to_numpy(), table["document"].to_numpy()
-            begin = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            deal, document = table["deal"].to_numpy(), table["document"].to_numpy()
+            begin = np.flatnonzero(np.append(True, deal[1:] != deal[:-1]))
             several = np.minimum.reduceat(document, begin) < np.maximum.reduceat(document, begin)
-            several |= table["often"].to_numpy(zero_copy_only=False)[begin]
-            several[0] |= last == anchor[0] and known
-            yes = np.repeat(several, np.diff(np.append(begin, len(anchor))))
-            last, known = anchor[-1], bool(several[-1])
-            open_rows = len(anchor) if known else int(begin[-1])
+            several |= table["common"].is_valid().to_numpy()[begin]
+            several[0] |= last == deal[0] and known
+            yes = np.repeat(several, np.diff(np.append(begin, len(deal))))
+            last, known = deal[-1], bool(several[-1])
+            open_rows = len(deal) if known else int(begin[-1])
             held = None if known else table.slice(open_rows).to_batches()[0]
-            yield from table.slice(0, open_rows).filter(pa.array(yes[:open_rows])).select(columns).to_batches()
+            kept = table.slice(0, open_rows).filter(pa.array(yes[:open_rows]))
+            anchor = pc.coalesce(kept["common"], kept["deal"])
+            yield from kept.select(columns).add_column(0, "anchor", anchor).to_batches()
 
-    return found.repartition("deal").sortWithinPartitions("anchor", "document").mapInArrow(
+    return found.repartition("deal").sortWithinPartitions("deal", "common").mapInArrow(
         keep, "anchor long, content long, document long, row long, first int, windows short")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.functions.shipping import ship
+from snapdock.llm.draws import fraction
 from snapdock.llm.text_arrays import Block, WordClass, blocks, mix, text_of_word, window_hashes, words
 
 ORDER = 4
@@ -242,29 +243,32 @@ def _posterior(entropy: np.ndarray, temperature: float) -> np.ndarray:
     return odds / odds.sum(1, keepdims=True)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Fit on ``labelled`` (id, text, language); rows without text or language are left out.
 
+    Without any other row there is no model.
+
     About ``sample_rows`` texts a language reach the driver at most, chosen by a hash of
     their id, so that the fit has a fixed size and reruns agree.
     """
     known = labelled.toDF("id", "text", "language").where("text IS NOT NULL AND language IS NOT NULL")
     sizes = {r["language"]: r["count"] for r in known.groupBy("language").count().collect()}
     if not sizes:
-        raise ValueError("no text has a language")
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
-    shares = F.create_map(*(F.lit(x) for name, n in sizes.items()
-                            for x in (name, int((1 << 20) * min(1.0, sample_rows / n)))))
-    sample = known.where(draw < shares[F.col("language")]).toArrow().sort_by(
+        return None
+    shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_rows / n))))
+    sample = known.where(fraction("id") < shares[F.col("language")]).toArrow().sort_by(
         [("id", "ascending"), ("text", "ascending")])
     return fit_arrays(sample["text"].combine_chunks(), sample["language"].to_pylist())
 
 
-def detect_language(df: DataFrame, model: LanguageModel, text: str = "text") -> Column:
+def detect_language(df: DataFrame, model: LanguageModel | None, text: str = "text") -> Column:
     """A struct column: ``language``, ``score`` (0 to 1) and ``rejected``.
 
-    Null texts and texts without a letter have language ``und``, score 0, and are rejected.
+    Null texts and texts without a letter have language ``und``, score 0, and are rejected; so
+    have all texts without a model.
     """
+    if model is None:
+        return F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     ship(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.functions.shipping import ship
+from snapdock.llm.draws import fraction
 from snapdock.llm.text_arrays import Block, blocks, mix, text_of_word, words
 
 SLOT_BITS = 18
@@ -162,7 +163,7 @@ def fit_quality(texts: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
               .agg(F.min(label).alias("label"), F.max(label).alias("most"))
               .where("label = most AND id IS NOT NULL").select("id", "label"))
     share = sample_rows / max(agreed.count(), 1)
-    sample = agreed.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(min(share, 1) * (1 << 20)))
+    sample = agreed.where(fraction("id") < min(share, 1.0))
     found = (texts.toDF("id", "text").where("text IS NOT NULL")
              .join(F.broadcast(sample), "id").select("id", "text", "label").toArrow())
     found = found.sort_by([("id", "ascending"), ("text", "ascending")])
