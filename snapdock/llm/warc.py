@@ -14,6 +14,8 @@ total length. Last, HTTP bodies are taken out of chunked transfer framing.
 from __future__ import annotations
 
 import gzip
+import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.shipping import ship
+from snapdock.session import fresh_subdir
 
 END = "\r\n\r\n"
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 8 << 10
-#: Records in a file; with the segment size this bounds what a reading task holds.
+#: Records in a file; with the segment size this bounds the file that a reading task holds.
 FILE_RECORDS = 2000
 #: Payloads below this size are stored again rather than referred to.
 REVISIT_BYTES = 100
@@ -61,11 +64,16 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
 
     The payload is the body in UTF-8, empty for null. Of rows with equal payloads of at least
     ``REVISIT_BYTES``, that with the smallest key (null last) is stored and the others refer
-    to it. Record ids are ``urn:page:KEY:ROW``, so repeated keys and rows stay apart.
+    to it. Record ids are ``urn:page:KEY:ROW``, so repeated keys and rows stay apart. Rows get
+    their numbers in a copy below ``spark.checkpoint.dir``: pages that come out of a shuffle
+    may stand in another order each time they are computed.
     """
     payload = F.encode(F.coalesce(F.col(body), F.lit("")), "UTF-8")
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"),
-                        F.monotonically_increasing_id().alias("row")).withColumn("digest", F.sha2("payload", 256))
+    numbered = fresh_subdir(pages.sparkSession, "materialized/pages")
+    (pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"),
+                  F.monotonically_increasing_id().alias("row")).withColumn("digest", F.sha2("payload", 256))
+     .write.option("compression", "zstd").parquet(numbered))
+    rows = pages.sparkSession.read.parquet(numbered)
     first = (rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
              .agg(F.count("*").alias("n"), F.min(F.struct(F.col("key").isNull().alias("last"), "key", "row")).alias("first"))
              .where("n > 1").select("digest", "first"))
@@ -101,33 +109,53 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
      .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
 
 
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The contents of a gzipped or plain file in blocks, as far as they can be unpacked."""
+    file = gzip.GzipFile(fileobj=io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
+    try:
+        while block := file.read1(1 << 20):
+            yield block
+    except (EOFError, OSError, zlib.error):
+        return
+
+
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive file, gzipped or plain.
+    """The records of one archive file, gzipped or plain, unpacked one after another.
 
-    A record that is cut short comes back with what there is of it and ``complete`` false;
-    bytes between records that start none are passed over.
+    A record that is cut short comes back with what there is of it and ``complete`` false, one
+    without a readable length with an empty block. Bytes between records that start none are
+    passed over. A file that is cut or damaged ends there.
     """
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = data.find(b"WARC/")
-    while at >= 0:
-        head_end = data.find(b"\r\n\r\n", at)
-        head_end = len(data) if head_end < 0 else head_end
+    source, held = _unpacked(data), bytearray()
+
+    def find(wanted: bytes) -> int:
+        at, seen = -1, 0
+        while (at := held.find(wanted, seen)) < 0 and (block := next(source, None)):
+            seen = max(len(held) - len(wanted) + 1, 0)
+            held.extend(block)
+        return at
+
+    while (at := find(b"WARC/")) >= 0:
+        del held[:at]
+        head_end = find(b"\r\n\r\n")
+        head_end = len(held) if head_end < 0 else head_end
         fields = {}
-        for line in data[at:head_end].split(b"\r\n")[1:]:
+        for line in bytes(held[:head_end]).split(b"\r\n")[1:]:
             name, _, value = line.partition(b":")
             fields.setdefault(name.strip().lower().decode("latin-1"), value.strip().decode("utf-8", "replace"))
         size = fields.get("content-length", "")
         start = head_end + 4
-        end = start + int(size) if size.isdecimal() else len(data)
+        end = start + (int(size) if size.isdecimal() else 0)
+        while len(held) < end and (block := next(source, None)):
+            held.extend(block)
         number, total = fields.get("warc-segment-number", ""), fields.get("warc-segment-total-length", "")
         yield {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
                "uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to"),
                "payload_digest": fields.get("warc-payload-digest"), "origin": fields.get("warc-segment-origin-id"),
                "segment": int(number) if number.isdecimal() else None,
                "total": int(total) if total.isdecimal() else None,
-               "complete": size.isdecimal() and end <= len(data), "block": data[start:end]}
-        at = data.find(b"WARC/", end)
+               "complete": size.isdecimal() and end <= len(held), "block": bytes(held[start:end])}
+        del held[:end]
 
 
 def scan_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,29 @@ def test_segments_across_files_and_broken_ones(spark, tmp_path):
     assert not got["cut"].complete and not got["lost"].complete and set(got) == {"a", "plain", "cut", "lost"}
 
 
+def test_cut_archive(tmp_path):
+    noise = bytes(i * i % 251 for i in range(3 << 20))
+    packed = gzip.compress(record("response", "a", b"hi")) + gzip.compress(record("response", "b", noise))
+    whole, cut = (list(warc.parse_records(packed[:n])) for n in (len(packed), len(packed) - 900))
+    assert [(r["record_id"], r["complete"]) for r in whole] == [("a", True), ("b", True)] and whole[1]["block"] == noise
+    assert [(r["record_id"], r["complete"]) for r in cut] == [("a", True), ("b", False)]
+    assert noise.startswith(cut[1]["block"])
+    unsized = b"WARC/1.0\r\nWARC-Record-ID: x\r\n\r\nlost" + record("response", "c", b"ok")
+    assert [(r["record_id"], r["block"], r["complete"]) for r in warc.parse_records(unsized)] == [
+        ("x", b"", False), ("c", b"ok", True)]
+
+
+def test_shuffled_pages_store_a_payload_once(spark):
+    pages = spark.range(600, numPartitions=7).repartition(5).selectExpr(
+        "id AS page_id", "'u' AS url", "repeat(cast(id % 3 AS string), 200) AS html")
+    folder = fresh_subdir(spark, "warc-test")
+    warc.write_warc(pages, folder)
+    got = warc.read_warc(spark, folder).collect()
+    stored = {r.record_id: r.payload for r in got if r.record_type == "response"}
+    assert len(got) == 600 and sorted(stored.values()) == [b"0" * 200, b"1" * 200, b"2" * 200]
+    assert {r.refers_to for r in got if r.record_type == "revisit"} == set(stored)
+
+
 def test_no_pages(spark):
     folder = fresh_subdir(spark, "warc-test")
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
