@@ -24,7 +24,8 @@ from snapdock.llm.text_arrays import WordClass, blocks, text_of_word, window_has
 from snapdock.session import materialize
 
 WINDOW = 10
-PART_BYTES = 64 << 20
+#: Benchmark text in one broadcast, which takes about five times as much memory.
+PART_BYTES = 16 << 20
 _PREFIX = 4
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 # Separators are taken after lower-casing, so A-Z are word characters too.
@@ -32,11 +33,12 @@ LETTERS = WordClass(bytes(b for b in SEPARATORS if not 65 <= b <= 90), lower_asc
 
 
 class Suffixes(NamedTuple):
-    """Distinct benchmark windows: their words, length, and the items that hold them.
+    """Distinct benchmark windows in order: their place in ``words``, length, and items that hold them.
 
     Window i belongs to the entries ``first[i]:first[i + 1]`` of ``item`` and ``start``.
     """
-    table: np.ndarray
+    words: np.ndarray
+    place: np.ndarray
     length: np.ndarray
     first: np.ndarray
     item: np.ndarray
@@ -58,16 +60,18 @@ def benchmark_suffixes(items: pa.Array, window: int = WINDOW) -> Suffixes:
     item = np.repeat(np.arange(len(sizes)), starts)
     start = np.arange(len(item)) - np.repeat(np.cumsum(starts) - starts, starts)
     length = np.minimum(sizes[item], window)
-    table = hashes[first[item][:, None] + start[:, None] + np.arange(window)]
+    place = first[item] + start
+    table = hashes[place[:, None] + np.arange(window)]
     table[np.arange(window) >= length[:, None]] = 0
     order = np.lexsort((start, item, length, *table.T[::-1]))
     table, length, item, start = table[order], length[order], item[order], start[order]
     new = np.ones(len(table), bool)
     new[1:] = (table[1:] != table[:-1]).any(1) | (length[1:] != length[:-1])
     prefix = int(min(length.min(initial=window), _PREFIX))
-    heads = table[new][:, :prefix]
-    return Suffixes(table[new], length[new], np.append(np.flatnonzero(new), len(item)), item, start,
-                    prefix, np.unique(np.array([window_hashes(h, prefix)[0] for h in heads], np.uint64)))
+    heads = window_hashes(table[new][:, :prefix].ravel(), prefix)[::prefix]
+    small = lambda values: values.astype(np.int32)
+    return Suffixes(hashes, small(place[order][new]), small(length[new]),
+                    small(np.append(np.flatnonzero(new), len(item))), small(item), small(start), prefix, np.unique(heads))
 
 
 def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -90,11 +94,11 @@ def suffix_array(hashes: np.ndarray, end: np.ndarray, starts: np.ndarray, depth:
 
 def search(table: np.ndarray, wanted: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     """Ranges of the sorted suffixes that start with each wanted window."""
-    low = np.zeros(len(wanted.table), np.int64)
-    high = np.full(len(wanted.table), len(table), np.int64)
-    for depth in range(wanted.table.shape[1]):
+    low = np.zeros(len(wanted.place), np.int64)
+    high = np.full(len(wanted.place), len(table), np.int64)
+    for depth in range(table.shape[1]):
         live = np.flatnonzero((low < high) & (wanted.length > depth))
-        goal, column, ends = wanted.table[live, depth], table[:, depth], []
+        goal, column, ends = wanted.words[wanted.place[live] + depth], table[:, depth], []
         for right in (False, True):
             a, b = low[live], high[live]
             while (a < b).any():
@@ -121,7 +125,7 @@ def _block_matches(found, wanted: Suffixes):
     if not len(wanted.prefixes) or len(found.hashes) < wanted.prefix:
         return (none,) * 3, (none,) * 4
     starts = _among(window_hashes(found.hashes, wanted.prefix), wanted.prefixes)
-    table = suffix_array(found.hashes, found.first[owner[starts] + 1], starts, wanted.table.shape[1])
+    table = suffix_array(found.hashes, found.first[owner[starts] + 1], starts, int(wanted.length.max()))
     order = np.lexsort(table.T[::-1])
     low, high = search(table[order], wanted)
     window, rank = _expand(low, high)
