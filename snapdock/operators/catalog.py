@@ -313,6 +313,14 @@ def schema_drift(schema_docs: DataFrame) -> DataFrame:
     )
 
 
+def common_type(types: Column) -> Column:
+    """One type for a column declared with several: the widest integer type, or string."""
+    width = F.create_map(*[x for k, v in INTEGER_WIDTH.items() for x in (F.lit(k), F.lit(v))])
+    widest = F.array_max(F.transform(types, lambda t: F.struct(width[t].alias("w"), t.alias("t"))))["t"]
+    return (F.when(F.size(types) == 1, types[0])
+            .when(F.forall(types, lambda t: width[t].isNotNull()), widest).otherwise(F.lit("string")))
+
+
 def merged_schema(schema_docs: DataFrame) -> DataFrame:
     """One landing schema per table holding every column it has ever declared."""
     cols = _usable_doc_columns(schema_docs)
@@ -322,7 +330,6 @@ def merged_schema(schema_docs: DataFrame) -> DataFrame:
     per_doc = cols.groupBy("connection_id", "table_name", "column_name", "request_id").agg(
         F.first("spark_type").alias("spark_type"), F.max("nullable").alias("nullable"),
         F.first("fetched_at").alias("fetched_at"))
-    width = F.create_map(*[x for k, v in INTEGER_WIDTH.items() for x in (F.lit(k), F.lit(v))])
     agg = per_doc.groupBy("connection_id", "table_name", "column_name").agg(
         F.collect_set("spark_type").alias("types"),
         F.max("nullable").alias("any_nullable"),
@@ -330,13 +337,9 @@ def merged_schema(schema_docs: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),
     ).join(n_docs, ["connection_id", "table_name"])
-    all_int = F.forall("types", lambda t: width[t].isNotNull())
-    widest = F.array_max(F.transform("types", lambda t: F.struct(width[t].alias("w"),
-                                                                  t.alias("t"))))["t"]
     return agg.select(
         "connection_id", "table_name", "column_name",
-        F.when(F.size("types") == 1, F.col("types")[0])
-        .when(all_int, widest).otherwise(F.lit("string")).alias("spark_type"),
+        common_type(F.col("types")).alias("spark_type"),
         (F.col("any_nullable") | (F.col("n_declaring") < F.col("n_docs"))).alias("nullable"),
         "first_seen_at", "last_seen_at",
     )

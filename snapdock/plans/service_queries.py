@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from snapdock.operators import (catalog, connections, history, keys, payloads, read_duration,
                                  read_changes, requests, snapshots)
 from snapdock.session import ENGINE_CONF, fresh_subdir, materialize
-from snapdock.sinks import jobs, version_log
+from snapdock.sinks import combined, jobs, record_store, version_log
 from snapdock.sources.tables import ServiceTables, read_stream
 from snapdock.streaming import jobs as streams
+from snapdock.streaming import refresh_watch
 
 # The table that single-table jobs serve by default: the busiest connection's
 # order details (table names compare exactly).
@@ -350,6 +351,11 @@ def refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.refresh_requests(t.connections, t.listings)
 
 
+def refresh_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return connections.refresh_schedule(t.connections, t.listings, t.request_log)
+
+
 def connection_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.connection_clusters(_t(spark, data_dir).connections)
 
@@ -391,6 +397,20 @@ def landing_cleanup(spark: SparkSession, data_dir: str,
                                        root or fresh_subdir(spark, "landing_cleanup"))
 
 
+def combined_tables(spark: SparkSession, data_dir: str,
+                    root: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return combined.combined_tables(spark, t.payloads, t.schema_docs,
+                                    root or fresh_subdir(spark, "combined_tables"))
+
+
+def incremental_versions(spark: SparkSession, data_dir: str,
+                         root: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir)
+    return record_store.incremental_versions(t.payloads, t.schema_docs,
+                                             root or fresh_subdir(spark, "incremental_versions"))
+
+
 # ----------------------------------------------------------------------- streaming
 
 def snapshot_refresh(spark: SparkSession, data_dir: str,
@@ -414,6 +434,13 @@ def request_log_dedup_stream(spark: SparkSession, data_dir: str,
                                             root or fresh_subdir(spark, "request_log_dedup"))
 
 
+def silent_connections(spark: SparkSession, data_dir: str,
+                       root: str | None = None) -> DataFrame:
+    _t(spark, data_dir)
+    return refresh_watch.silent_connections(spark, read_stream(spark, data_dir, "request_log"),
+                                            root or fresh_subdir(spark, "silent_connections"))
+
+
 def payload_stream_validation(spark: SparkSession, data_dir: str,
                               root: str | None = None) -> DataFrame:
     t = _t(spark, data_dir)

@@ -29,13 +29,13 @@ WINDOW_DDL = ("endpoint string, window_start timestamp, n_requests bigint, n_fai
               "total_elapsed_ms bigint")
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _writer(df: DataFrame, root: str, available_now: bool):
+def writer(df: DataFrame, root: str, available_now: bool):
     w = df.writeStream.option("checkpointLocation", f"{root}/checkpoint")
     return w.trigger(availableNow=True) if available_now else w
 
@@ -48,11 +48,11 @@ def request_log_dedup_stream(spark: SparkSession, log_stream: DataFrame, root: s
     request id (a RocksDB state store keeps it on disk). The file sink appends each
     micro-batch once, guarded by the checkpoint's commit log.
     """
-    q = (_writer(log_stream.dropDuplicates(["request_id"]), root, available_now)
+    q = (writer(log_stream.dropDuplicates(["request_id"]), root, available_now)
          .format("parquet").option("path", f"{root}/clean").outputMode("append").start())
     if not available_now:
         return q
-    _run(q)
+    run_to_end(q)
     return spark.read.schema(log_stream.schema).parquet(f"{root}/clean")
 
 
@@ -82,10 +82,10 @@ def request_rate_windows(spark: SparkSession, log_stream: DataFrame, root: str,
                             ["endpoint", "window_start"], "left_anti")
         write_epoch(spark, root, "windows", kept.unionByName(batch).coalesce(1))
 
-    q = _writer(counts, root, available_now).outputMode("update").foreachBatch(merge).start()
+    q = writer(counts, root, available_now).outputMode("update").foreachBatch(merge).start()
     if not available_now:
         return q
-    _run(q)
+    run_to_end(q)
     return latest_epoch(spark, root, "windows", WINDOW_DDL)
 
 
@@ -109,11 +109,11 @@ def payload_stream_validation(spark: SparkSession, payload_stream: DataFrame,
     rows = (summaries.filter(~F.coalesce(F.col("conforms"), F.lit(False)))
             .select("request_id", F.explode(reasons).alias("f"))
             .select("request_id", "f.reason", "f.column_name"))
-    q = (_writer(rows, root, available_now).format("parquet")
+    q = (writer(rows, root, available_now).format("parquet")
          .option("path", f"{root}/quarantine").outputMode("append").start())
     if not available_now:
         return q
-    _run(q)
+    run_to_end(q)
     return spark.read.schema("request_id bigint, reason string, column_name string").parquet(
         f"{root}/quarantine")
 
@@ -141,9 +141,9 @@ def snapshot_refresh(spark: SparkSession, payload_stream: DataFrame, schema_docs
         finally:
             batch.unpersist()
 
-    q = _writer(payload_stream, root, available_now).foreachBatch(refresh).start()
+    q = writer(payload_stream, root, available_now).foreachBatch(refresh).start()
     if not available_now:
         return q
-    _run(q)
+    run_to_end(q)
     return current_pointers(spark, landing_root).select(
         *TABLE, "request_id", "fetched_at", "row_count")
