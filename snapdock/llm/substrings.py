@@ -5,15 +5,15 @@ words in it with the lowest hash, so equal windows have equal anchors wherever t
 Consecutive windows of a text with one anchor form a stretch.
 
 Stretches whose anchor occurs once hold no repeated window. The others are dealt to shards
-by their anchor, equal ones once. Each shard builds an FM-index over its stretches (a wavelet
+by their anchor, two of each kind of equal ones; the answer holds for all of that kind. Each shard builds an FM-index over its stretches (a wavelet
 matrix of their Burrows-Wheeler transform) and streams them backwards through it: one step a
 word gives how often the last ``LENGTH`` words occur. Only text that may repeat is ever
 indexed, each shard searches its own stretches, and work grows with the corpus.
 
 An anchor with very many different stretches, such as one at the edge of a popular passage,
-would fill a shard. Its windows are counted one by one instead, by two hashes of their words.
-Counts are summed before they are shuffled, so a passage in any number of texts takes no
-more room in a task than a rare one.
+would fill a shard. Its stretches are taken apart into windows, which are dealt by their own words,
+again two of each kind. So a passage in any number of texts takes no more room in a task than
+a rare one, and the index finds every repeat.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from snapdock.session import materialize
 
 LENGTH = 35
 ANCHOR = 8
-#: Different stretches of an anchor from which on its windows are counted one by one.
+#: Different stretches of an anchor from which on its windows are dealt one by one.
 WIDE = 2000
 #: Words in one FM-index.
 INDEX_WORDS = 1 << 20
@@ -296,6 +296,13 @@ def _stripper(length: int):
     return strip
 
 
+def _kinds(found: DataFrame) -> DataFrame:
+    """Different stretches, how often each occurs, and two of its places (one if it has no other)."""
+    at = F.struct("row", "first", "windows")
+    return found.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Every row's text without the words of windows that start anywhere else as well.
 
@@ -313,27 +320,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     # Written first, so that the joins below see plain tables and can split a hot anchor.
     often = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "stretches")
     found = materialize(found.join(often, "anchor"), "stretches")
-    kinds = found.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
-    kinds = materialize(kinds, "stretches")
+    kinds = materialize(_kinds(found), "stretches")
     wide = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") >= WIDE)
                        .select("anchor"), "stretches")
     split = wide.toArrow()["anchor"].to_numpy()
-    if len(split):
-        kinds = materialize(kinds.join(wide, "anchor", "left_anti"), "stretches")
-    wanted = kinds.groupBy("at.row").agg(F.collect_list(F.struct(
-        "at.first", (F.col("at.windows") + length - 1).alias("size"), "anchor", "content")).alias("wanted"))
-    hits = _search(_cut_out(texts.join(wanted, "row")), length)
-    every = F.expr("shiftleft(1L, at.windows) - 1")
-    masks = materialize(kinds.join(hits, ["anchor", "content"], "left").select(
-        "anchor", "content", F.when(F.col("copies") > 1, every).otherwise(F.col("mask")).alias("mask"))
-        .where("mask IS NOT NULL"), "stretches")
     if len(split):
         shared = docs.sparkSession.sparkContext.broadcast(split.view(np.uint64))
         single = materialize(_find_stretches(texts, length, shared), "stretches")
-        repeated = materialize(single.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")
-                               .select("anchor", "content", F.lit(1).cast("long").alias("mask")), "stretches")
-        found, masks = found.unionByName(single), masks.unionByName(repeated)
+        kinds = kinds.join(wide, "anchor", "left_anti").unionByName(_kinds(single).where("copies > 1"))
+        found = found.unionByName(single)
+    wanted = kinds.select("anchor", "content", F.explode(F.array_distinct(F.array("first_at", "last_at"))).alias("at")).groupBy(
+        "at.row").agg(F.collect_list(F.struct(
+            "at.first", (F.col("at.windows") + length - 1).alias("size"), "anchor", "content")).alias("wanted"))
+    masks = materialize(_search(_cut_out(texts.join(wanted, "row")), length).dropDuplicates(["anchor", "content"]), "stretches")
     marks = (found.join(masks, ["anchor", "content"]).groupBy("row")
              .agg(F.collect_set(F.struct("first", "mask")).alias("marks")))
 
