@@ -229,3 +229,53 @@ def test_only_news_is_merged(spark, tables, tmp_path):
     other = metas.withColumn("body", H.F.lit('{"primary_keys": ["Val"]}'))
     assert sorted(map(str, H.row_history_into(p, docs, other, root).collect())) == sorted(
         map(str, H.row_history_into(p, docs, other, str(tmp_path / "new")).collect()))
+
+
+def two_tables(tables):
+    """The made-up tables twice: as "T" and, under other request and run ids, as "U"."""
+    F = H.F
+
+    def also(df):
+        other = df.withColumns({"request_id": F.col("request_id") + 10000, "run_id": F.col("run_id") + 10000,
+                                "table_name": F.lit("U")})
+        return df.unionByName(other)
+
+    return tuple(also(df) for df in tables)
+
+
+@pytest.mark.parametrize("job", [H.row_history_into, H.keyed_upsert_into])
+def test_one_new_read_decodes_one_body_and_writes_one_table(tables, tmp_path, monkeypatch, job):
+    import os
+    p, docs, metas = two_tables(tables)
+    root = str(tmp_path / "kept")
+    job(p.where("request_id <> 1005 AND request_id <> 1006"), docs, metas, root)
+    decoded = []
+    headed = H.headed_records
+
+    def counted(payloads, schema_docs, request_ids):
+        decoded.extend(r.request_id for r in request_ids.collect())
+        return headed(payloads, schema_docs, request_ids)
+
+    monkeypatch.setattr(H, "headed_records", counted)
+    got = job(p.where("request_id <> 1006"), docs, metas, root)
+    assert decoded == [1005]
+    written = [n for n in os.listdir(f"{root}/table/epoch=2/connection_id=1") if n.startswith("landing_name")]
+    assert len(written) == 1 and "t_t_" in written[0]
+    fresh = job(p.where("request_id <> 1006"), docs, metas, str(tmp_path / "fresh"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, fresh.collect()))
+
+
+@pytest.mark.parametrize("job", [H.row_history_into, H.keyed_upsert_into])
+def test_new_read_without_the_key_column(tables, tmp_path, job):
+    """It takes its table out of the keyed target, and is skipped in the history."""
+    p, docs, metas = tables
+    keyless = json.dumps({"table": "T", "columns": [{"name": "Val", "type": "string"}]})
+    docs = docs.withColumn("body", H.F.when(H.F.col("run_id") == 105, keyless).otherwise(H.F.col("body")))
+    root = str(tmp_path / "kept")
+    early = job(p.where("request_id < 1005"), docs, metas, root).count()
+    assert early > 0
+    for reads in ("request_id < 1006", "request_id < 1007"):
+        got = sorted(map(str, job(p.where(reads), docs, metas, root).collect()))
+        fresh = job(p.where(reads), docs, metas, str(tmp_path / reads[-4:])).collect()
+        assert got == sorted(map(str, fresh))
+        assert (job is H.row_history_into) == bool(got)
