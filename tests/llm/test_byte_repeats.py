@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from snapdock.llm import byte_repeats
+from snapdock.session import materialize
 
 
 def brute(rows: list[tuple], length: int) -> list[tuple]:
@@ -52,6 +53,23 @@ def test_matches_brute_force(spark, monkeypatch, wide, size):
     assert Counter(got) == Counter(brute(rows, 50))
 
 
+def test_stretches_name_texts_by_unique_ids_alone(spark, monkeypatch):
+    stored = {}
+
+    def keep(frame, purpose):
+        stored[purpose] = materialize(frame, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(byte_repeats, "materialize", keep)
+    rng = random.Random(8)
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = say(120)
+    rows = [(i, say(30) + shared[i % 7:] + say(40)) for i in range(40)] + [(None, shared)]
+    got = byte_repeats.remove_later_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((*r[:4], bytes(r[4])) for r in got) == Counter(brute(rows, 50))
+    assert {r["copy"] for r in stored["byte_stretches"].select("copy").distinct().collect()} == {0}
+
+
 def test_least_document_of_every_window():
     rng = np.random.default_rng(2)
     for kinds, length in ((2, 5), (3, 4), (1, 6)):
