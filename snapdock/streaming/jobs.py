@@ -20,6 +20,7 @@ from snapdock.operators.catalog import latest_per
 from snapdock.operators.payloads import (conformed_records, read_summaries, with_schemas,
                                          summarize_with_schema, SUMMARY_DDL)
 from snapdock.operators.requests import failed
+from snapdock.session import materialize
 from snapdock.sinks.landing import (current_pointers, land_reads, latest_epoch,
                                     write_epoch)
 
@@ -75,12 +76,14 @@ def request_rate_windows(spark: SparkSession, log_stream: DataFrame, root: str,
              "n_failed", "total_elapsed_ms")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Written once, by one task a state partition; the merge reads only the updated windows.
+        batch = materialize(batch, "window_updates")
         if batch.isEmpty():
             return
         current = latest_epoch(spark, root, "windows", WINDOW_DDL)
         kept = current.join(batch.select("endpoint", "window_start"),
                             ["endpoint", "window_start"], "left_anti")
-        write_epoch(spark, root, "windows", kept.unionByName(batch).coalesce(1))
+        write_epoch(spark, root, "windows", kept.unionByName(batch).hint("rebalance"))
 
     q = writer(counts, root, available_now).outputMode("update").foreachBatch(merge).start()
     if not available_now:

@@ -102,6 +102,17 @@ def test_request_rate_windows_equal_batch_counts(spark, odd):
     assert rows(got) == want
 
 
+def test_request_windows_merge_reads_written_updates(spark, odd, monkeypatch):
+    merged, write = [], streams.write_epoch
+    monkeypatch.setattr(streams, "write_epoch", lambda session, root, folder, df: (
+        merged.append(df.inputFiles()), write(session, root, folder, df))[1])
+    scratch = tempfile.mkdtemp(prefix="windows-")
+    folder = split_copy(odd, "request_log", 1, scratch)
+    streams.request_rate_windows(spark, stream_of(spark, folder, "request_log"), os.path.join(scratch, "job"))
+    # The counts come from files, so no single task runs all partitions of the stream's state.
+    assert merged and all(any("window_updates" in f for f in files) for files in merged)
+
+
 def test_payload_stream_validation_matches_batch(spark, odd):
     scratch = tempfile.mkdtemp(prefix="validate-")
     folder = split_copy(odd, "payloads", 3, scratch)
