@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.catalog import ORDER
-from snapdock.operators.payloads import conformed_records, declared_schemas, headed_records
+from snapdock.operators.payloads import conformed_records, declared_schemas, headed_records, value_counts
 from snapdock.operators.snapshots import TABLE, conforming_reads
 from snapdock.session import materialize
 
@@ -57,40 +57,38 @@ def column_drift(payloads: DataFrame, schema_docs: DataFrame) -> DataFrame:
 
     The drift is the total variation distance between the shares that each distinct value,
     null among them, has of the two reads' records. Columns are compared where both reads
-    declare them with one type. Each value's count is used twice, for the read before and the
-    read after, so nothing is joined value by value.
+    declare them with one type. The counts of a value in all reads of a table meet once, in
+    the order of the reads, so each count is shuffled a single time.
     """
-    headed = headed_records(payloads, schema_docs)
-    counts = materialize(
-        headed.select("request_id", *TABLE, "fetched_at", "run_id", "n_rows", F.explode_outer("record")
-                      .alias("column_name", "value"))
-        .groupBy("request_id", *TABLE, "fetched_at", "run_id", "column_name", "value")
-        .agg(F.max("n_rows").alias("n_rows"), F.count("*").alias("n")), "value_counts")
-    # The header row of a read has an empty record, so no column, and the number of its rows.
+    counts = materialize(value_counts(payloads, schema_docs), "value_counts")
     order = Window.partitionBy(*TABLE).orderBy(*ORDER)
-    reads = (counts.filter("n_rows > 0").join(_typed_columns(schema_docs), ["run_id", "table_name"])
-             .select(*TABLE, *ORDER, "n_rows", "typed"))
-    pairs = materialize(reads.select(
-        *TABLE, F.lag("request_id").over(order).alias("old_request_id"), F.col("request_id").alias("new_request_id"),
-        F.lag("n_rows").over(order).alias("old_rows"), F.col("n_rows").alias("new_rows"),
-        F.array_intersect("typed", F.lag("typed").over(order)).alias("both")).filter("old_request_id IS NOT NULL"),
-        "read_pairs")
-    sides = F.array(F.struct(F.col("old_request_id").alias("request_id"), F.lit(True).alias("old")),
-                    F.struct(F.col("new_request_id").alias("request_id"), F.lit(False).alias("old")))
-    columns = pairs.select("*", F.explode("both.column_name").alias("column_name"))
-    uses = columns.select("new_request_id", "column_name", "old_rows", "new_rows", F.explode(sides).alias("side")).select(
-        "new_request_id", "column_name", "old_rows", "new_rows", "side.*")
+    reads = materialize(
+        counts.filter("column_name IS NULL AND n > 0").join(_typed_columns(schema_docs), ["run_id", "table_name"])
+        .select(*TABLE, "request_id", F.col("n").alias("n_rows"), F.row_number().over(order).alias("seq"),
+                F.first("request_id").over(order).alias("first_id"), F.lag("request_id").over(order).alias("old_request_id"),
+                F.lag("n").over(order).alias("old_rows"), F.lead("n").over(order).alias("next_rows"),
+                F.array_intersect("typed", F.lag("typed").over(order)).alias("both")), "filled_reads")
+    # A table is named by its first read here, which is shorter.
+    placed = counts.filter("column_name IS NOT NULL").select("request_id", "column_name", "value", "n").join(
+        reads.select("request_id", "first_id", "seq", "n_rows", "old_rows", "next_rows"), "request_id").drop("request_id")
+    same = Window.partitionBy("first_id", "column_name", "value").orderBy("seq")
     wide = lambda c: F.col(c).cast("decimal(19,0)")
-    per_value = uses.join(counts.select("request_id", "column_name", "value", "n"), ["request_id", "column_name"]).groupBy(
-        "new_request_id", "column_name", "old_rows", "new_rows", "value").agg(
-        F.sum(F.when(F.col("old"), F.col("n")).otherwise(0)).alias("n_old"),
-        F.sum(F.when(~F.col("old"), F.col("n")).otherwise(0)).alias("n_new"))
-    # Whole numbers up to the last step: equal shares give exactly 0.
-    apart = F.sum(F.abs(wide("n_new") * wide("old_rows") - wide("n_old") * wide("new_rows"))).cast("double")
-    drift = per_value.groupBy("new_request_id", "column_name").agg(
-        (apart / (F.first("old_rows").cast("double") * F.first("new_rows") * 2)).alias("drift"))
-    return pairs.select(*TABLE, "old_request_id", "new_request_id").join(drift, "new_request_id").select(
-        *TABLE, "old_request_id", "new_request_id", "column_name", "drift")
+    met = placed.withColumns({
+        "old_n": F.when(F.lag("seq").over(same) == F.col("seq") - 1, F.lag("n").over(same)).otherwise(0),
+        "stays": F.coalesce(F.lead("seq").over(same) == F.col("seq") + 1, F.lit(False))})
+    # Whole numbers up to the last step: equal shares give exactly 0. A value that the next read
+    # lacks counts there too.
+    parts = F.array(
+        F.struct("seq", F.abs(wide("n") * wide("old_rows") - wide("old_n") * wide("n_rows")).alias("apart")),
+        F.struct((F.col("seq") + 1).alias("seq"), F.when(~F.col("stays"), wide("n") * wide("next_rows")).alias("apart")))
+    apart = met.select("first_id", "column_name", F.explode(parts).alias("p")).filter("p.apart IS NOT NULL").groupBy(
+        "first_id", "p.seq", "column_name").agg(F.sum("p.apart").cast("double").alias("apart"))
+    pairs = reads.filter("old_request_id IS NOT NULL").select(
+        *TABLE, "first_id", "seq", "old_request_id", F.col("request_id").alias("new_request_id"), "old_rows", "n_rows",
+        F.explode("both.column_name").alias("column_name"))
+    return pairs.join(apart, ["first_id", "seq", "column_name"]).select(
+        *TABLE, "old_request_id", "new_request_id", "column_name",
+        (F.col("apart") / (F.col("old_rows").cast("double") * F.col("n_rows") * 2)).alias("drift"))
 
 
 def renamed_columns(payloads: DataFrame, schema_docs: DataFrame, most: float = 0.2) -> DataFrame:

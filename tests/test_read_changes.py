@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdock.operators import catalog, connections, read_changes
+from snapdock.operators.payloads import value_counts
 from snapdock.sinks import jobs
 from snapdock.sinks.landing import current_pointers
 
@@ -45,6 +46,16 @@ def test_column_drift(service):
     assert want and got == pytest.approx(want)
 
 
+def test_value_counts_of_whole_reads(service):
+    t, tables, records, _ = service
+    want = Counter((r["request_id"], name, value) for reads in tables.values() for r in reads
+                   for record in records.get(r["request_id"], []) for name, value in record.items())
+    got = value_counts(t.payloads, t.schema_docs).collect()
+    assert want and Counter({(r.request_id, r.column_name, r.value): r.n for r in got if r.column_name is not None}) == want
+    assert {r.request_id: r.n for r in got if r.column_name is None} == {
+        r["request_id"]: r["n_rows"] for reads in tables.values() for r in reads}
+
+
 def test_consistent_group_snapshot(spark, odd, service, tmp_path):
     t, tables, _, _ = service
     ok = {r["request_id"]: r["n_rows"] for reads in tables.values() for r in reads}
