@@ -279,3 +279,12 @@ def test_new_read_without_the_key_column(tables, tmp_path, job):
         fresh = job(p.where(reads), docs, metas, str(tmp_path / reads[-4:])).collect()
         assert got == sorted(map(str, fresh))
         assert (job is H.row_history_into) == bool(got)
+
+
+def test_versions_shuffle_each_record_in_one_form(spark):
+    recs = spark.createDataFrame([], "connection_id long, table_name string, key_values array<string>, "
+                                     "record map<string,string>, seq int")
+    reads = spark.createDataFrame([], "connection_id long, table_name string, seq int, fetched_at timestamp, n_usable int")
+    plan = H._versions(reads, recs)._jdf.queryExecution().analyzed().toString()
+    # The plan lists what is computed first last: records are sorted only above the first window.
+    assert "map_entries" in plan and "map_entries" not in plan[plan.rindex("Window ["):]
