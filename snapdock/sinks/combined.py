@@ -9,12 +9,14 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from snapdock.operators.catalog import common_type
-from snapdock.operators.payloads import declared_schemas
-from snapdock.operators.snapshots import current_reads, records_of
+from snapdock.operators.payloads import (RECORDS_DDL, declared_schemas, distinct_payloads, emit_typed_rows,
+                                         emit_widened_records)
+from snapdock.operators.snapshots import current_reads
 from snapdock.session import materialize
 from snapdock.sinks.landing import landing_name
 
@@ -22,13 +24,6 @@ from snapdock.sinks.landing import landing_name
 WRITERS = 8
 
 
-def _typed(text: Column, spark_type: str) -> Column:
-    """A value from its canonical text."""
-    if spark_type == "binary":
-        return F.unhex(text)
-    return (F.concat(text, F.lit("Z")) if spark_type == "timestamp" else text).cast(spark_type)
-
-
 def column_labels(names: list[str]) -> list[str]:
     """Names that differ by more than case: later ones that don't get a number."""
     taken, out = set(), []
@@ -42,14 +37,16 @@ def column_labels(names: list[str]) -> list[str]:
     return out
 
 
-def _write_typed(spark: SparkSession, root: str, table: Row) -> None:
+def _write_typed(bodies: DataFrame, root: str, table: Row) -> None:
     """Write one combined table with a typed column for each that a member declares."""
-    rows = spark.read.parquet(f"{root}/records").filter(F.col("landing_name") == table["landing_name"])
-    columns = table["columns"] or []
-    labels = column_labels(["connection_id", *(c["column_name"] for c in columns)])
-    rows.select("connection_id", *(_typed(F.col("record")[c["column_name"]], c["spark_type"]).alias(label)
-                                   for c, label in zip(columns, labels[1:]))).write.parquet(
-        f"{root}/tables/{table['landing_name']}")
+    columns = [(c["column_name"], c["spark_type"]) for c in table["columns"] or []]
+    labels = column_labels(["connection_id", *(name for name, _ in columns)])
+    kinds = ["bigint", *(kind for _, kind in columns)]
+    types = {kind: DataType.fromDDL(kind) for kind in set(kinds)}
+    schema = StructType([StructField(label, types[kind]) for label, kind in zip(labels, kinds)])
+    (bodies.filter(F.col("landing_name") == table["landing_name"]).select("connection_id", "body", "decl")
+     .mapInArrow(lambda batches: emit_typed_rows(batches, labels, columns), schema)
+     .write.parquet(f"{root}/tables/{table['landing_name']}"))
 
 
 def combined_tables(spark: SparkSession, payloads: DataFrame, schema_docs: DataFrame, root: str) -> DataFrame:
@@ -60,6 +57,10 @@ def combined_tables(spark: SparkSession, payloads: DataFrame, schema_docs: DataF
     string. The typed tables go to ``root/attempt=ID/tables/LANDING_NAME``; there, a column whose
     name differs from an earlier one (``connection_id`` is the first) by case alone gets a number.
     Returns the records, as canonical texts.
+
+    The more members a table has, the more columns it gets, most of them null in most records.
+    So the snapshots are kept as they were served (``root/attempt=ID/snapshots``), and a record
+    gets its full width only where it is decoded, for a typed table or for the result.
     """
     root = f"{root}/attempt={uuid.uuid4().hex}"
     reads = current_reads(payloads, schema_docs)
@@ -67,19 +68,17 @@ def combined_tables(spark: SparkSession, payloads: DataFrame, schema_docs: DataF
     columns = reads.join(declared, ["run_id", "table_name"]).groupBy("table_name", "d.column_name").agg(
         common_type(F.collect_set("d.spark_type")).alias("spark_type")).groupBy("table_name").agg(
         F.array_sort(F.collect_list(F.struct("column_name", "spark_type"))).alias("columns"))
-    # One row a name, written first so that its size is known to the join with all records.
-    shapes = materialize(reads.select("table_name").distinct().join(columns, "table_name", "left").select(
+    # One row a name, written first so that its size is known to the join with all snapshots.
+    shapes = materialize(reads.groupBy("table_name").agg(F.max("n_rows").alias("most_rows")).join(
+        columns, "table_name", "left").filter("most_rows > 0").select(
         "table_name", landing_name(F.col("table_name")).alias("landing_name"), "columns"), "combined_columns")
-    names = F.coalesce(F.transform("columns", lambda c: c["column_name"]), F.array().cast("array<string>"))
-    (records_of(payloads, schema_docs, reads).join(shapes, "table_name").select(
-        "landing_name", "table_name", "connection_id", "row_no",
-        F.map_from_arrays(names, F.transform(names, lambda n: F.col("record")[n])).alias("record"))
-     .write.partitionBy("landing_name").parquet(f"{root}/records"))
-    records = spark.read.schema("table_name string, connection_id bigint, row_no bigint, record map<string,string>, "
-                                "landing_name string").parquet(f"{root}/records")
-    filled = records.select("landing_name").distinct()
+    chosen = distinct_payloads(payloads, schema_docs, reads.filter("n_rows > 0"), landable_only=True).withColumn(
+        "landing_name", landing_name(F.col("table_name")))
+    chosen.write.partitionBy("landing_name").parquet(f"{root}/snapshots")
+    bodies = spark.read.schema(chosen.schema).parquet(f"{root}/snapshots")
     with ThreadPoolExecutor(WRITERS) as pool:
-        for done in [pool.submit(_write_typed, spark, root, table)
-                     for table in shapes.join(filled, "landing_name", "left_semi").toLocalIterator()]:
+        for done in [pool.submit(_write_typed, bodies, root, table) for table in shapes.toLocalIterator()]:
             done.result()
-    return records.select("table_name", "connection_id", "row_no", "record")
+    names = F.coalesce(F.transform("columns", lambda c: c["column_name"]), F.array().cast("array<string>"))
+    return bodies.join(shapes.select("table_name", names.alias("names")), "table_name").mapInArrow(
+        emit_widened_records, RECORDS_DDL).select("table_name", "connection_id", "row_no", "record")
