@@ -127,3 +127,18 @@ def test_arrow_payload_scan_matches_python(spark, odd):
             if pa.types.is_timestamp(t) and t.unit == "ns":
                 continue
             assert same(g.record[k], v, t), (g.request_id, g.row_no, k, g.record[k], v)
+
+
+def test_workers_get_bodies_in_small_batches(spark, odd):
+    """However many bodies a task has, a Python worker holds few of them at once."""
+    from snapdock.plans.service_queries import _t
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, str(64 << 20))  # a session that was not made by this package
+        _t(spark, odd)
+        bodies = spark.range(0, 48, 1, 1).selectExpr("cast(repeat('x', 1000000) as binary) AS body")
+        sizes = bodies.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+        assert max(r.n for r in sizes.collect()) < 20_000_000
+    finally:
+        spark.conf.set(key, before)
