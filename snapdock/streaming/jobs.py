@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdock.operators.catalog import latest_per
-from snapdock.operators.payloads import (conformed_records, read_summaries, with_schemas,
-                                         summarize_with_schema, SUMMARY_DDL)
+from snapdock.operators.payloads import (conformed_records, with_schemas, summarize_with_schema,
+                                         SUMMARY_DDL)
 from snapdock.operators.requests import failed
-from snapdock.session import materialize
+from snapdock.operators.snapshots import current_reads
+from snapdock.session import fresh_subdir, materialize, remove_written
 from snapdock.sinks.landing import (current_pointers, land_reads, latest_epoch,
                                     write_epoch)
 
@@ -129,20 +129,22 @@ def snapshot_refresh(spark: SparkSession, payload_stream: DataFrame, schema_docs
     it is newer (fetched_at, request_id) than the landed version; older late reads,
     repeated deliveries and non-conforming reads leave the landed version in place.
     A replayed micro-batch finds its versions already landed and changes nothing.
+
+    A micro-batch is written once and removed when it has landed. As files, its reads are chosen
+    without their bodies, no body is shuffled, and only the newest are decoded.
     """
     landing_root = f"{root}/landed"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        folder = fresh_subdir(spark, "refresh_batches")
+        batch.write.parquet(folder)
         try:
-            reads = read_summaries(batch, schema_docs, by_position=False).filter("conforms")
-            chosen = latest_per(reads.select(*TABLE, "fetched_at", "request_id", "n_rows"),
-                                TABLE)
-            recs = conformed_records(batch, schema_docs, chosen.select("request_id"),
-                                     by_position=False)
-            land_reads(spark, landing_root, chosen, recs, replace_only_newer=True)
+            reads = spark.read.schema(batch.schema).parquet(folder)
+            chosen = current_reads(reads, schema_docs)
+            recs = conformed_records(reads, schema_docs, chosen.select("request_id"))
+            land_reads(spark, landing_root, chosen.drop("run_id"), recs, replace_only_newer=True)
         finally:
-            batch.unpersist()
+            remove_written(spark, folder)
 
     q = writer(payload_stream, root, available_now).foreachBatch(refresh).start()
     if not available_now:

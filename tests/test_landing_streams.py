@@ -15,7 +15,7 @@ from helpers import duck, rows
 from snapdock.operators import payloads as P
 from snapdock.operators import snapshots as S
 from snapdock.sinks import jobs
-from snapdock.sinks.landing import current_pointers
+from snapdock.sinks.landing import current_pointers, read_version
 from snapdock.sources.tables import SCHEMAS, ServiceTables
 from snapdock.streaming import jobs as streams
 
@@ -134,3 +134,21 @@ def test_snapshot_refresh_keeps_newest_conforming(spark, odd):
     want = S.current_reads(t.payloads, t.schema_docs).select(
         "connection_id", "table_name", "request_id", "fetched_at", "n_rows")
     assert rows(got) == rows(want)
+
+
+def test_refreshed_tables_share_files(spark, odd):
+    """Landing many small tables makes few files, and each version can still be read by itself."""
+    scratch = tempfile.mkdtemp(prefix="refresh-")
+    t = ServiceTables(spark, odd)
+    root = os.path.join(scratch, "job")
+    streams.snapshot_refresh(spark, stream_of(spark, split_copy(odd, "payloads", 1, scratch), "payloads"),
+                             t.schema_docs, root)
+    pointers = current_pointers(spark, f"{root}/landed")
+    files = [f for _, _, names in os.walk(f"{root}/landed/data") for f in names if f.endswith(".parquet")]
+    filled = pointers.filter("row_count > 0").collect()
+    assert len(files) < len(filled) / 2
+    want = S.current_snapshots(t.payloads, t.schema_docs)
+    one = f"request_id = {filled[0].request_id}"
+    for some in (one, "true"):
+        got = read_version(spark, f"{root}/landed", pointers.filter(some)).select("request_id", "row_no", "record")
+        assert rows(got) == rows(want.filter(some).select("request_id", "row_no", "record"))
