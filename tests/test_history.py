@@ -288,3 +288,33 @@ def test_versions_shuffle_each_record_in_one_form(spark):
     plan = H._versions(reads, recs)._jdf.queryExecution().analyzed().toString()
     # The plan lists what is computed first last: records are sorted only above the first window.
     assert "map_entries" in plan and "map_entries" not in plan[plan.rindex("Window ["):]
+
+
+def test_versions_sort_records_once(spark):
+    """A version's first and last read are found in the order that the first comparison needs."""
+    recs = spark.createDataFrame([], "connection_id long, table_name string, key_values array<string>, "
+                                     "record map<string,string>, seq int")
+    reads = spark.createDataFrame([], "connection_id long, table_name string, seq int, fetched_at timestamp, n_usable int")
+    plan = H._versions(reads, recs)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" not in plan and "Window [" in plan
+
+
+def test_merging_parses_schema_documents_once(tables, tmp_path, monkeypatch):
+    from snapdock.operators import payloads as P
+    parsed, parse = [], P.parse_schema_docs
+    monkeypatch.setattr(P, "parse_schema_docs", lambda docs: (parsed.append(1), parse(docs))[1])
+    H.row_history_into(*tables, str(tmp_path))
+    assert len(parsed) == 1
+
+
+def test_reordered_columns_are_no_new_version(spark):
+    """A record whose columns come in another order is the same; a null is not an empty text."""
+    F = H.F
+    records = [[("Id", "1"), ("Val", None)], [("Val", None), ("Id", "1")], [("Val", ""), ("Id", "1")]]
+    recs = spark.createDataFrame([(1, "T", ["1"], r, i + 1) for i, r in enumerate(records)],
+                                 "connection_id long, table_name string, key_values array<string>, "
+                                 "r array<struct<k:string,v:string>>, seq int")
+    reads = spark.createDataFrame([(1, "T", i + 1, DAY + dt.timedelta(days=i), 3) for i in range(3)],
+                                  "connection_id long, table_name string, seq int, fetched_at timestamp, n_usable int")
+    got = H._versions(reads, recs.withColumn("record", F.map_from_entries("r")).drop("r"))
+    assert sorted((v.first_seq, v.last_seq, v.stretch) for v in got.collect()) == [(1, 2, 1), (3, 3, 1)]
